@@ -79,14 +79,18 @@ def start_changelog(
     trigger: str | None = TRIGGER_INTERVAL,
     log: Callable[[str], None] = print,
     name: str | None = None,
+    callback: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Hourly rollup in update mode; each non-empty micro-batch's changed keys
-    are enriched with the job's company and appended to the changelog."""
+    are enriched with the job's company and appended to the changelog.
+
+    ``callback`` replaces the default :class:`ChangelogWriter`.
+    """
     state = hourly_state(wire, late)
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.foreachBatch(ChangelogWriter(load_job, changelog_path, log))
+    writer = writer.foreachBatch(callback or ChangelogWriter(load_job, changelog_path, log))
     return _trigger(writer, trigger).start()
 
 
