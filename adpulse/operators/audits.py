@@ -143,27 +143,28 @@ EXACT_BELOW = 5_000
 
 
 def sketch_distinct(
-    df: DataFrame, keys: list[str], col: str, rsd: float, count_name: str, distinct_name: str, exact_below: int = EXACT_BELOW
+    df: DataFrame, keys: list[str], col: str, lg_k: int, count_name: str, distinct_name: str, exact_below: int = EXACT_BELOW
 ) -> DataFrame:
     """Exact row count and distinct count of ``col`` per group of ``keys``.
 
-    Large groups use a HyperLogLog++ sketch (fixed memory per group, merged
-    across tasks).  Groups with fewer than ``exact_below`` rows are counted
+    Large groups use an HLL sketch with ``2**lg_k`` slots (one compact binary
+    buffer per group, merged across tasks; relative error about
+    ``1.04 / sqrt(2**lg_k)``).  Groups with fewer than ``exact_below`` rows are counted
     exactly: only their rows are re-read (semi-joined on the small-group
     list) and de-duplicated, so the exact pass is bounded by small groups.
     """
-    sized = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.approx_count_distinct(col, rsd).alias("_approx"))
+    sized = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias("_approx"))
     small = broadcast_if_small(sized.where(F.col(count_name) < exact_below).select(*keys))
     exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(col).alias("_exact"))
     joined = sized.join(exact, keys, "left")
     return joined.select(*keys, count_name, F.coalesce("_exact", "_approx").cast("bigint").alias(distinct_name))
 
 
-def approx_active_jobs_per_day(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_jobs_per_day(decoded: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact clicks and approximate distinct clicked jobs per event date."""
     clicks = decoded.where(is_track(CLICK) & F.col("job_id").isNotNull() & F.col("event_time").isNotNull())
     dated = clicks.select(F.to_date("event_time").alias("dates"), "job_id")
-    return sketch_distinct(dated, ["dates"], "job_id", rsd, "clicks", "active_jobs")
+    return sketch_distinct(dated, ["dates"], "job_id", lg_k, "clicks", "active_jobs")
 
 
 def approx_ingest_lag_percentiles(decoded_with_wire: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -187,10 +188,10 @@ def approx_ingest_lag_percentiles(decoded_with_wire: DataFrame, accuracy: int =
     )
 
 
-def approx_distinct_events_per_hour(decoded: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_events_per_hour(decoded: DataFrame, lg_k: int = 16) -> DataFrame:
     """Exact messages and approximate distinct event ids per event hour."""
     timed = decoded.where(F.col("event_time").isNotNull()).select(
         F.to_date("event_time").alias("dates"), F.hour("event_time").alias("hours"), "create_time"
     )
-    return sketch_distinct(timed, ["dates", "hours"], "create_time", rsd, "messages", "distinct_events")
+    return sketch_distinct(timed, ["dates", "hours"], "create_time", lg_k, "messages", "distinct_events")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.schemas import HISTORY_SCHEMA
+from adpulse.schemas import FACT_KEYS, HISTORY_SCHEMA
 
 # Tables the jobs read.
 TRACKING_WIRE = "tracking_wire"
@@ -42,16 +42,20 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "dates", mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "dates", mode: str = "overwrite", spread: list[str] | None = None) -> None:
     """Write a table partitioned by one column.
 
-    Each task sorts its rows by the partition column and writes one file per
-    value it holds, so no extra shuffle is added and a large date never lands
-    in a single task.  With ``mode='overwrite'`` only the partitions present
-    in ``df`` are replaced (dynamic partition overwrite).
+    Rows are range-partitioned on the partition column and then on
+    ``spread`` columns (default: every other key column present), so each
+    task holds a contiguous run of dates and writes few files, while a hot
+    date is still split across several tasks.  With ``mode='overwrite'``
+    only the partitions present in ``df`` are replaced (dynamic partition
+    overwrite).
     """
+    spread = spread if spread is not None else [c for c in FACT_KEYS if c in df.columns and c != by]
     (
-        df.sortWithinPartitions(by)
+        df.repartitionByRange(by, *spread)
+        .sortWithinPartitions(by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
