@@ -17,6 +17,7 @@ from adpulse.functions.measures import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from adpulse.functions.wire import TS_PATTERN
 from adpulse.operators.joins import broadcast_if_small
 from adpulse.schemas import EVENT_COLUMNS
+from adpulse.session import shared_root
 
 # The producer's event-type mix (weights in percent) and bid values.
 TRACK_WEIGHTS = [(CLICK, 70), (CONVERSION, 10), (QUALIFIED, 10), (UNQUALIFIED, 10)]
@@ -47,6 +48,7 @@ def dense_index(df: DataFrame, order: list[str], name: str = "idx") -> DataFrame
     tagged = tagged.withColumn("_part", F.shiftright("_mono", _POS_BITS)).withColumn(
         "_pos", F.col("_mono").bitwiseAND((1 << _POS_BITS) - 1)
     )
+    shared_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from adpulse.operators.quality import job_dimension_quality as job_checks
 from adpulse.operators.rollup import job_company_map
 from adpulse.plans import common as C
 from adpulse.schemas import JOB_SCHEMA
-from adpulse.session import run_folder
+from adpulse.session import run_folder, shared_root
 
 
 def read_job_company_map(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +43,7 @@ def upsert_job_catalogue(spark: SparkSession, path: str, edits: DataFrame) -> Da
     """Merge ``edits`` into the catalogue stored at ``path`` and rewrite it."""
     catalogue = spark.read.parquet(path)
     merged = D.apply_job_edits(catalogue.select(*JOB_SCHEMA.fieldNames()), _with_prior(catalogue, edits))
+    shared_root(spark)
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

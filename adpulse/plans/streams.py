@@ -22,7 +22,6 @@ from adpulse.session import run_folder
 from adpulse.sources import tables as TB
 from adpulse.sources.wire import as_glob, file_wire_stream
 from adpulse.streaming import jobs as J
-from adpulse.streaming.sinks import read_changelog
 
 
 def wire_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

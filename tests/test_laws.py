@@ -162,7 +162,7 @@ def test_synthesis_fails_on_empty_pool(spark, sf):
 
 def test_published_messages_decode_back(spark, sf):
     published = publish.publish_tracking_events(spark, sf)
-    assert published.count() == C.wire(spark, sf).where(facts.F.col("value").isNotNull()).count() - audits.split_rejects(
+    assert published.count() == C.wire(spark, sf).where(F.col("value").isNotNull()).count() - audits.split_rejects(
         spark, sf
     ).where(F.col("reason").isin("empty", "not_json")).where(F.col("value").isNotNull()).count()
 
