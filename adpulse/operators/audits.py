@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.measures import CLICK, KNOWN_TRACKS, is_track, rate
 from adpulse.functions.wire import is_json_object
 from adpulse.operators.joins import broadcast_if_small
+from adpulse.session import shared_root
 
 # Declared lateness after the end of an event hour.
 LATENESS_SECONDS = 10 * 60
@@ -150,11 +151,19 @@ def sketch_distinct(
     Large groups use an HLL sketch with ``2**lg_k`` slots (one compact binary
     buffer per group, merged across tasks; relative error about
     ``1.04 / sqrt(2**lg_k)``).  Groups with fewer than ``exact_below`` rows are counted
-    exactly: only their rows are re-read (semi-joined on the small-group
-    list) and de-duplicated, so the exact pass is bounded by small groups.
+    exactly: only when such groups exist is the input read again, keeping
+    just their rows (semi-joined on the small-group list) for an exact
+    de-duplication.  Large inputs with large groups are read once.
     """
     sized = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias("_approx"))
-    small = broadcast_if_small(sized.where(F.col(count_name) < exact_below).select(*keys))
+    # One row per group: kept in the shared folder so the size test below
+    # does not re-read the input.
+    shared_root(df.sparkSession)
+    sized = sized.checkpoint(eager=True)
+    small_groups = sized.where(F.col(count_name) < exact_below).select(*keys)
+    if small_groups.isEmpty():
+        return sized.select(*keys, count_name, F.col("_approx").cast("bigint").alias(distinct_name))
+    small = broadcast_if_small(small_groups)
     exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(col).alias("_exact"))
     joined = sized.join(exact, keys, "left")
     return joined.select(*keys, count_name, F.coalesce("_exact", "_approx").cast("bigint").alias(distinct_name))

@@ -218,3 +218,16 @@ def test_reports_on_archived_csv(spark, scratch):
     e = R.kpi_summary(empty).first()
     assert (e["total_clicks"], e["total_spend"], e["total_conversions"], e["conversion_rate"]) == (0, 0.0, 0, None)
     assert R.verify_totals(empty).first()["passed"] is False
+
+
+def test_sketch_path_for_large_groups(spark):
+    from adpulse.operators.audits import sketch_distinct
+
+    # Made-up values: three groups of about 667k distinct ids each, all above
+    # the exact-count threshold, so only the sketch answers.
+    df = spark.range(0, 2_000_000).select((F.col("id") % 3).alias("g"), (F.col("id") % 700_000).cast("string").alias("v"))
+    got = {r["g"]: (r["n"], r["d"]) for r in sketch_distinct(df, ["g"], "v", 16, "n", "d").collect()}
+    for r in df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("v").alias("d")).collect():
+        n, d = got[r["g"]]
+        assert n == r["n"]
+        assert abs(d - r["d"]) <= 0.02 * r["d"]
