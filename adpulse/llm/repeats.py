@@ -257,10 +257,11 @@ def repeated_spans(
     """(id, spans) of the documents that share a ``length``-byte string with any other place.
 
     ``spans`` are the maximal ranges [start, end) of UTF-8 bytes covered by such
-    strings, in order.  Ids must be unique and not null.  Null and short texts
+    strings, in order.  Rows without an id are left out.  Null and short texts
     have no spans; identical documents are covered whole, every copy of them.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    texts = texts.where("doc is not null")
     runs = compare_neighbours(stored(_runs(texts, length, gram), "window_runs"), "window_runs_compared")
     runs = stored(runs.where("repeats or differs"), "window_runs_judged")
     unsettled, _ = _with_arrays(texts, runs.where("differs"), "unsettled_documents", "runs")

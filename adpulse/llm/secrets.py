@@ -74,20 +74,21 @@ def find_secrets(
     """One row per reported span: id, kind, start, end, value_start, strong.
 
     Positions count code points from 0, ends are exclusive, and [value_start, end)
-    is the secret itself.  Ids must be unique and not null; null and empty texts
-    have no spans.  Only documents with a strong match are searched for weak ones.
+    is the secret itself.  Null and empty texts and rows without an
+    id have no spans; repeated rows repeat theirs.  Only documents with a strong match are searched for weak ones.
     """
     text = F.col("text")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.where("id is not null").withColumn("row", F.monotonically_increasing_id())
     certain = texts.withColumn("strong", F.array(*[_matches(text, p, F.lit(True)) for p in strong]))
     has_strong = F.exists("strong", lambda k: k.isNotNull())
     every = certain.where(has_strong).select(
-        "id", F.explode(F.concat("strong", *[F.array(_matches(text, p, F.lit(True))) for p in weak])).alias("k")
+        "id", "row", F.explode(F.concat("strong", *[F.array(_matches(text, p, F.lit(True))) for p in weak])).alias("k")
     )
-    rows = every.where("k is not null").select("id", "k.kind", F.posexplode("k.parts").alias("at", "part"))
-    upto = Window.partitionBy("id", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = every.where("k is not null").select("id", "row", "k.kind", F.posexplode("k.parts").alias("at", "part"))
+    upto = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        rows.select("id", "kind", "at", "part.*")
+        rows.select("id", "row", "kind", "at", "part.*")
         .where("size is not null")  # what follows the last match
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto))
         .select(
