@@ -1,10 +1,10 @@
 """Decoding and encoding of topic messages.
 
-A message value is one UTF-8 JSON object with the eight event fields.  The
-decoder is permissive: a value that is not one JSON object yields an event
-whose fields are all NULL, and a field written with the wrong JSON type is
-NULL while the other fields survive.  Everything here is a built-in column
-expression, so it stays inside whole-stage code generation.
+A message value is one UTF-8 JSON object with the eight event fields.  A value
+that is not one complete JSON object yields an event whose fields are all NULL;
+a field written with the wrong JSON type is NULL while the other fields survive.
+Each value is parsed once, into fields that still know their JSON type; the typed
+event and the reason for a reject both come from that parse.
 """
 
 from __future__ import annotations
@@ -21,10 +21,9 @@ TS_PATTERN = "yyyy-MM-dd HH:mm:ss"
 # JSON white space, trimmed before the object shape check.
 _JSON_SPACE = " \t\r\n"
 
-_CORRUPT = "_corrupt_record"
-_TYPED_WITH_CORRUPT = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_SYNTAX_ONLY = T.StructType([T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Fields keep their JSON type until they are read.
+_ELEMENTS = f"array<struct<{', '.join(f'{n}: variant' for n in EVENT_COLUMNS)}>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Reasons a message cannot yield a complete timed event, in the order they
 # are tested.
@@ -41,19 +40,37 @@ def is_empty_value(value: Column) -> Column:
     return value.isNull() | (F.length(value) == 0)
 
 
-def looks_like_object(text: Column) -> Column:
-    """Valid UTF-8 whose trimmed text starts with '{' and ends with '}'.
+def parse_event(text: Column) -> Column:
+    """Struct of the eight event fields as variants, NULL when the value is no object.
 
-    Spark's JSON reader accepts invalid UTF-8 inside strings and ignores
-    text after the first object; this guard rejects both before parsing.
+    Spark's JSON reader accepts invalid UTF-8 inside strings and ignores what
+    follows the first value.  The text is therefore checked first and then parsed
+    as the head of a two-element array, which only one complete object can give.
     """
     body = F.btrim(text, F.lit(_JSON_SPACE))
-    return F.coalesce(F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}"), F.lit(False))
+    shaped = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _ELEMENTS, _STRICT)
+    # A one-element array gives the parse a name inside the expression.
+    whole = F.filter(F.array(elements), lambda e: F.size(e) == 2)
+    return F.when(shaped, F.get(F.get(whole, F.lit(0)), F.lit(0)))
 
 
-def parse_event(text: Column) -> Column:
-    """Struct of the eight event fields, NULL when the value is no object."""
-    return F.when(looks_like_object(text), F.from_json(text, EVENT_SCHEMA))
+def typed_field(event: Column, name: str) -> Column:
+    """One event field in its own type, NULL when written as another JSON type."""
+    value = event.getField(name)
+    kind = F.schema_of_variant(value)
+    if isinstance(EVENT_SCHEMA[name].dataType, T.StringType):
+        return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(kind == "BIGINT", F.try_variant_get(value, "$", "int"))
+
+
+def _has_bad_field(event: Column) -> Column:
+    """Whether a field is present and not null, but not of its type."""
+    bad = F.lit(False)
+    for name in EVENT_COLUMNS:
+        present = F.coalesce(F.schema_of_variant(event.getField(name)) != "VOID", F.lit(False))
+        bad = bad | (present & typed_field(event, name).isNull())
+    return bad
 
 
 def parse_event_time(ts: Column) -> Column:
@@ -68,37 +85,28 @@ def format_event_time(ts: Column) -> Column:
 
 def event_columns(event: Column) -> list[Column]:
     """Decoded event fields plus ``event_time`` from a parsed struct."""
-    fields = [event.getField(n).alias(n) for n in EVENT_COLUMNS if n != "ts"]
-    return fields + [parse_event_time(event.getField("ts")).alias("event_time")]
-
-
-def _syntax_error(text: Column) -> Column:
-    """Non-NULL when the text is not one JSON object (full syntax scan)."""
-    return F.from_json(text, _SYNTAX_ONLY, _PARSE_OPTIONS).getField(_CORRUPT)
+    fields = [typed_field(event, n).alias(n) for n in EVENT_COLUMNS if n != "ts"]
+    return fields + [parse_event_time(typed_field(event, "ts")).alias("event_time")]
 
 
 def is_json_object(value: Column) -> Column:
     """True when the value is one complete JSON object in valid UTF-8."""
-    text = value_text(value)
-    return F.coalesce(~is_empty_value(value) & looks_like_object(text) & _syntax_error(text).isNull(), F.lit(False))
+    return parse_event(value_text(value)).isNotNull()
 
 
-def reject_reason(value: Column) -> Column:
+def reject_reason(value: Column, event: Column) -> Column:
     """First reason a message cannot become a complete timed event, else NULL.
 
-    ``empty``: NULL or zero bytes.  ``not_json``: not one complete JSON
-    object (invalid UTF-8 included).  ``bad_field``: a present, non-null
-    field of the wrong JSON type.  ``bad_time``: ``ts`` missing, null or not
-    ``yyyy-MM-dd HH:mm:ss``.
+    ``event`` is the parsed value.  ``empty``: NULL or zero bytes.  ``not_json``:
+    not one complete JSON object (invalid UTF-8 included).  ``bad_field``: a
+    present, non-null field of the wrong JSON type.  ``bad_time``: ``ts`` missing,
+    null or not ``yyyy-MM-dd HH:mm:ss``.
     """
-    text = value_text(value)
-    syntax = _syntax_error(text)
-    typed = F.from_json(text, _TYPED_WITH_CORRUPT, _PARSE_OPTIONS)
     return (
         F.when(is_empty_value(value), F.lit("empty"))
-        .when(~looks_like_object(text) | syntax.isNotNull(), F.lit("not_json"))
-        .when(typed.getField(_CORRUPT).isNotNull(), F.lit("bad_field"))
-        .when(parse_event_time(typed.getField("ts")).isNull(), F.lit("bad_time"))
+        .when(event.isNull(), F.lit("not_json"))
+        .when(_has_bad_field(event), F.lit("bad_field"))
+        .when(parse_event_time(typed_field(event, "ts")).isNull(), F.lit("bad_time"))
     )
 
 

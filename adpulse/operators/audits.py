@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.measures import CLICK, KNOWN_TRACKS, is_track, rate
 from adpulse.functions.wire import is_json_object
-from adpulse.operators.joins import broadcast_if_small
-from adpulse.session import shared_root
 
 # Declared lateness after the end of an event hour.
 LATENESS_SECONDS = 10 * 60
@@ -95,7 +93,7 @@ def duplicate_event_audit(decoded_with_wire: DataFrame) -> DataFrame:
     """
     per_id = decoded_with_wire.where(F.col("create_time").isNotNull()).groupBy("create_time").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.col("value")).alias("distinct_values"),
+        F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
@@ -138,35 +136,14 @@ def object_flag(wire: DataFrame) -> DataFrame:
     return wire.withColumn("_object", is_json_object(F.col("value")))
 
 
-# Groups with fewer rows than this are counted exactly; a sketch's absolute
-# error on a handful of values can exceed one.
-EXACT_BELOW = 5_000
+def sketch_distinct(df: DataFrame, keys: list[str], col: str, lg_k: int, count_name: str, distinct_name: str) -> DataFrame:
+    """Exact row count and approximate distinct count of ``col`` per group of ``keys``.
 
-
-def sketch_distinct(
-    df: DataFrame, keys: list[str], col: str, lg_k: int, count_name: str, distinct_name: str, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Exact row count and distinct count of ``col`` per group of ``keys``.
-
-    Large groups use an HLL sketch with ``2**lg_k`` slots (one compact binary
-    buffer per group, merged across tasks; relative error about
-    ``1.04 / sqrt(2**lg_k)``).  Groups with fewer than ``exact_below`` rows are counted
-    exactly: only when such groups exist is the input read again, keeping
-    just their rows (semi-joined on the small-group list) for an exact
-    de-duplication.  Large inputs with large groups are read once.
+    Every group has an HLL sketch with ``2**lg_k`` slots, merged across tasks; the
+    relative error is about ``1.04 / sqrt(2**lg_k)`` and nil for small groups.
     """
-    sized = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias("_approx"))
-    # One row per group: kept in the shared folder so the size test below
-    # does not re-read the input.
-    shared_root(df.sparkSession)
-    sized = sized.checkpoint(eager=True)
-    small_groups = sized.where(F.col(count_name) < exact_below).select(*keys)
-    if small_groups.isEmpty():
-        return sized.select(*keys, count_name, F.col("_approx").cast("bigint").alias(distinct_name))
-    small = broadcast_if_small(small_groups)
-    exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(col).alias("_exact"))
-    joined = sized.join(exact, keys, "left")
-    return joined.select(*keys, count_name, F.coalesce("_exact", "_approx").cast("bigint").alias(distinct_name))
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), distinct.alias(distinct_name))
 
 
 def approx_active_jobs_per_day(decoded: DataFrame, lg_k: int = 14) -> DataFrame:

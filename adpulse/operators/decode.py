@@ -30,7 +30,8 @@ def decode_wire_keeping(wire: DataFrame, *extra: str) -> DataFrame:
 
 def with_reject_reason(wire: DataFrame) -> DataFrame:
     """Wire rows plus ``reason``: NULL when accepted, else the first failure."""
-    return wire.withColumn("reason", reject_reason(F.col("value")))
+    parsed = wire.withColumn("_e", parse_event(value_text(F.col("value"))))
+    return parsed.withColumn("reason", reject_reason(F.col("value"), F.col("_e"))).drop("_e")
 
 
 def split_rejects(wire: DataFrame) -> tuple[DataFrame, DataFrame]:

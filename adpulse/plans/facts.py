@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import changelog as CL
@@ -61,8 +61,8 @@ def restate_dates(
     """Recompute facts for event dates in [first, last] and replace them.
 
     Every message with such a date counts, whatever its arrival time.  Only
-    the date partitions in the range are overwritten (dynamic partition
-    overwrite); other dates and the NULL-date partition stay untouched.
+    the date partitions in the range are overwritten, and a date without any
+    message ends up empty; other dates and the NULL-date partition stay untouched.
     Running it twice gives the same table.
     """
     from adpulse.operators.decode import decode_wire
@@ -73,14 +73,23 @@ def restate_dates(
         events = events.where(day >= F.lit(first))
     if last is not None:
         events = events.where(day <= F.lit(last))
-    facts = events_to_facts(events, job)
+    written = Observation("restated dates")
+    facts = events_to_facts(events, job).observe(written, F.collect_set("dates").alias("dates"))
     T.write_partitioned(facts, fact_path, mode="overwrite")
-    table = T.read_partitioned(spark, fact_path, FACT_SCHEMA).where(F.col("dates").isNotNull())
-    if first is not None:
-        table = table.where(F.col("dates") >= F.lit(first))
-    if last is not None:
-        table = table.where(F.col("dates") <= F.lit(last))
-    return table
+
+    def read() -> DataFrame:
+        table = T.read_partitioned(spark, fact_path, FACT_SCHEMA).where(F.col("dates").isNotNull())
+        if first is not None:
+            table = table.where(F.col("dates") >= F.lit(first))
+        return table if last is None else table.where(F.col("dates") <= F.lit(last))
+
+    table = read()
+    # A write replaces only the dates that it holds rows for.
+    stale = {r["dates"] for r in table.select("dates").distinct().collect()} - set(written.get["dates"])
+    for day in sorted(stale):
+        table.drop("dates").limit(0).coalesce(1).write.mode("overwrite").parquet(f"{fact_path}/dates={day}")
+    spark.catalog.refreshByPath(fact_path)
+    return read()
 
 
 def restate_fact_dates(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
@@ -181,9 +190,22 @@ JOIN (SELECT batch_id, max(updated_at) AS m FROM fact_changelog GROUP BY batch_i
 
 
 def verify_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Row count and totals of the stored changelog, as stored."""
+    """Check the stored changelog: print its row count and totals, fail when it is empty."""
     C.start(spark)
-    return verify_totals(C.changelog(spark, root))
+    return check_facts(C.changelog(spark, root))
+
+
+def check_facts(facts: DataFrame) -> DataFrame:
+    """One row of totals of any fact table; an empty table is an error."""
+    totals = verify_totals(facts)
+    row = totals.first()
+    print(
+        f"facts: {row['row_count']} rows, {row['total_clicks']} clicks, "
+        f"{row['total_conversions']} conversions, spend {row['total_spend']:.0f}"
+    )
+    if not row["passed"]:
+        raise RuntimeError("the fact table is empty")
+    return facts.sparkSession.createDataFrame([row], totals.schema)
 
 
 VERIFY_FACTS_SQL = f"""
@@ -195,18 +217,6 @@ FROM fact_changelog
 """
 
 
-def run_verify_facts(spark: SparkSession, root: str) -> dict:
-    """Check the stored facts, print the totals and fail when there are none."""
-    row = verify_facts(spark, root).first().asDict()
-    print(
-        f"facts: {row['row_count']} rows, {row['total_clicks']} clicks, "
-        f"{row['total_conversions']} conversions, spend {row['total_spend']:.0f}"
-    )
-    if not row["passed"]:
-        raise RuntimeError("fact table is empty")
-    return row
-
-
 def check_job_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Count the job catalogue; an unreadable table fails the job."""
     C.start(spark)

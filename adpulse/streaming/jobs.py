@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.measures import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED, click_bid, count_track, hourly_measures, is_track
 from adpulse.functions.wire import encode_key, encode_value, format_event_time
-from adpulse.operators.decode import decode_wire, split_rejects
+from adpulse.operators.decode import decode_wire, decode_wire_keeping, split_rejects
 from adpulse.operators.reports import top_publishers_by_spend
 from adpulse.operators.rollup import hour_keys
 from adpulse.schemas import FACT_KEYS
 from adpulse.sources.wire import PRODUCER_OPTIONS
 from adpulse.streaming.sinks import ChangelogWriter, SnapshotWriter, UpsertWriter
 
-# Declared lateness and the reference micro-batch interval.
+# Declared lateness and the default micro-batch interval.
 LATENESS = "10 minutes"
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -245,14 +245,14 @@ def start_republish(
 def dedupe_within_watermark(wire: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Drop repeated messages by event id, keeping state only within lateness.
 
-    Messages without an id or without a valid event time cannot be matched
-    and pass through unchanged.
+    A retry follows its original within moments of broker time, however old the
+    event is, so the watermark runs on the broker's clock and no first delivery is
+    ever late.  Messages without an id cannot be matched and pass unchanged.
     """
-    events = decode_wire(wire)
-    timed = events.where(F.col("create_time").isNotNull() & F.col("event_time").isNotNull())
-    untimed = events.where(F.col("create_time").isNull() | F.col("event_time").isNull())
-    deduped = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["create_time"])
-    return deduped.unionByName(untimed)
+    events = decode_wire_keeping(wire, "timestamp")
+    named = events.where(F.col("create_time").isNotNull())
+    deduped = named.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["create_time"])
+    return deduped.unionByName(events.where(F.col("create_time").isNull())).drop("timestamp")
 
 
 def start_dedupe(wire: DataFrame, folder: str, checkpoint: str, *, trigger: str | None = TRIGGER_INTERVAL) -> StreamingQuery:

@@ -19,6 +19,15 @@ CASES = [
     (b'{"create_time": "\xff\xfe", "bid": 1, "ts": "2024-01-01 09:05:00"}', "not_json", {"bid": None, "create_time": None}),
     (b'{"bid": 1, "ts": "2024-01-01 09:05:00"} trailing', "not_json", {"bid": None}),
     (b"[1, 2]", "not_json", {"bid": None}),
+    (b'{"bid": 1}{"bid": 2}', "not_json", {"bid": None}),
+    (b'{"bid": 1},{"bid": 2}', "not_json", {"bid": None}),
+    (b'{"bid": 1}],[{"bid": 2}', "not_json", {"bid": None}),
+    (b'{"bid": 1} junk }', "not_json", {"bid": None}),
+    (b"{'bid': 1}", "not_json", {"bid": None}),
+    (b'{"bid": NaN, "job_id": 1}', "not_json", {"bid": None, "job_id": None}),
+    ({**GOOD, "create_time": 123}, "bad_field", {"create_time": None, "bid": 1}),
+    ({**GOOD, "custom_track": {"a": 1}}, "bad_field", {"custom_track": None, "bid": 1}),
+    ({**GOOD, "ts": 20240101}, "bad_field", {"event_time": None, "bid": 1}),
     (b"", "empty", {"bid": None}),
     (None, "empty", {"bid": None}),
     ({**GOOD, "bid": "1"}, "bad_field", {"bid": None, "job_id": 1}),

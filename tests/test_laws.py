@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -220,14 +221,42 @@ def test_reports_on_archived_csv(spark, scratch):
     assert R.verify_totals(empty).first()["passed"] is False
 
 
-def test_sketch_path_for_large_groups(spark):
+def test_sketch_error_at_every_group_size(spark):
     from adpulse.operators.audits import sketch_distinct
 
-    # Made-up values: three groups of about 667k distinct ids each, all above
-    # the exact-count threshold, so only the sketch answers.
-    df = spark.range(0, 2_000_000).select((F.col("id") % 3).alias("g"), (F.col("id") % 700_000).cast("string").alias("v"))
+    # Made-up values: group g has 10^g distinct ids, each of them twice.
+    sizes = [spark.range(2 * 10**g).select(F.lit(g).alias("g"), (F.col("id") % 10**g).cast("string").alias("v")) for g in range(7)]
+    df = reduce(lambda a, b: a.unionByName(b), sizes)
     got = {r["g"]: (r["n"], r["d"]) for r in sketch_distinct(df, ["g"], "v", 16, "n", "d").collect()}
     for r in df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("v").alias("d")).collect():
         n, d = got[r["g"]]
         assert n == r["n"]
-        assert abs(d - r["d"]) <= 0.02 * r["d"]
+        assert abs(d - r["d"]) <= (0.02 * r["d"] if r["d"] > 1000 else 0)
+
+
+def test_restating_empties_dates_without_messages(spark, scratch):
+    """Facts of two dates are stored; only one of them still has messages (all made up)."""
+    from adpulse.plans.facts import restate_dates
+    from adpulse.sources import tables as T
+    from tests.helpers import event, wire_df
+
+    job = spark.createDataFrame([(1, 1, 10, 100)], "id bigint, campaign_id int, group_id int, company_id int")
+    day = lambda d, clicks: [event(f"{d}{i}", f"2024-01-0{d} 09:00:00", 1, "click", 1) for i in range(clicks)]
+    path = f"{scratch}/facts"
+    restate_dates(spark, wire_df(spark, day(1, 1) + day(2, 2) + day(3, 3)), job, path)
+    first, last = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    for _ in range(2):
+        found = restate_dates(spark, wire_df(spark, day(3, 5)), job, path, first, last)
+        assert [(r["dates"].day, r["clicks"]) for r in found.collect()] == [(3, 5)]
+    stored = T.read_partitioned(spark, path, found.schema)
+    assert sorted((r["dates"].day, r["clicks"]) for r in stored.collect()) == [(1, 1), (3, 5)]
+
+
+def test_checking_an_empty_fact_table_fails(spark, capsys):
+    from adpulse.plans.facts import check_facts
+
+    facts = spark.createDataFrame([(3, 1, 2.5)], "clicks bigint, conversion bigint, spend_hour double")
+    assert check_facts(facts).first()["total_clicks"] == 3
+    assert "3 clicks" in capsys.readouterr().out
+    with pytest.raises(RuntimeError):
+        check_facts(facts.limit(0))

@@ -134,7 +134,8 @@ def test_live_panels_and_upsert(spark, scratch, job):
     drain(J.start_rejects_quarantine(stream(), f"{scratch}/quarantine", f"{scratch}/ck5", trigger=None))
     assert [r["reason"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["not_json"]
     drain(J.start_dedupe(stream(), f"{scratch}/dedupe", f"{scratch}/ck6", trigger=None))
-    assert spark.read.parquet(f"{scratch}/dedupe").where(F.col("create_time") == "e9").count() == 1
+    kept = [r["create_time"] for r in spark.read.parquet(f"{scratch}/dedupe").collect()]
+    assert sorted(kept, key=str) == sorted([None, *(f"e{i}" for i in range(1, 11))], key=str)
 
 
 def test_upsert_replay_leaves_table_unchanged(spark, scratch, job):
