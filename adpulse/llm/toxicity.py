@@ -36,7 +36,7 @@ class Training:
     epochs: int = 5
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 6.0
     l2: float = 0.0
 
 
