@@ -61,11 +61,49 @@ def stream_tracking_to_changelog(spark: SparkSession, root: str) -> DataFrame:
     return current_facts_without_batch(read_or_empty(spark, path, CHANGELOG_SCHEMA))
 
 
+def arrival_slices(wire: DataFrame, slices: int) -> list[DataFrame]:
+    """The messages in consecutive stretches of broker time, about equal in size."""
+    arrival = F.unix_micros("timestamp")
+    shares = [i / slices for i in range(1, slices)]
+    cuts = wire.agg(F.percentile_approx(arrival, shares).alias("cuts")).first()["cuts"]
+    if cuts is None:
+        return [wire]
+    edges = [None, *sorted(set(cuts)), None]
+    return [
+        wire.where((F.lit(True) if a is None else arrival > a) & (F.lit(True) if b is None else arrival <= b))
+        for a, b in zip(edges, edges[1:])
+    ]
+
+
+def run_in_slices(spark: SparkSession, root: str, base: str, slices: int, late: str = "keep") -> str:
+    """Feed the tracking table to the changelog job in order of arrival; return the changelog path.
+
+    The job stops after each slice and resumes from its checkpoint, with its state,
+    offsets and watermark, when the next slice has been added to the topic folder.
+    """
+    topic = f"{base}/topic"
+    path = f"{base}/changelog"
+    for part in arrival_slices(C.wire(spark, root), slices):
+        part.write.mode("append").parquet(topic)
+        path = run_changelog(spark, file_wire_stream(spark, topic), root, base, late=late)
+    return path
+
+
 def stream_tracking_drop_late(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows of the changelog when late messages are dropped."""
+    """Current rows of the changelog when messages for closed hours are dropped.
+
+    Messages come in four slices of arrival time, so that the watermark moves on
+    between them and late messages meet hours that have closed.
+    """
+    C.start(spark)
+    path = run_in_slices(spark, root, run_folder(spark, "stream_changelog_drop_late"), slices=4, late="drop")
+    return current_facts_without_batch(read_or_empty(spark, path, CHANGELOG_SCHEMA))
+
+
+def resume_stream_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows after the stream job stopped halfway and resumed from its checkpoint."""
     C.start(spark)
-    base = run_folder(spark, "stream_changelog_drop_late")
-    path = run_changelog(spark, wire_stream(spark, root), root, base, late="drop")
+    path = run_in_slices(spark, root, run_folder(spark, "resume"), slices=2)
     return current_facts_without_batch(read_or_empty(spark, path, CHANGELOG_SCHEMA))
 
 

@@ -151,3 +151,35 @@ def test_upsert_replay_leaves_table_unchanged(spark, scratch, job):
     upsert_by_key(rows, path, ["k"], "d", "batch_id")
     got = sorted((r["k"], r["v"], r["batch_id"]) for r in spark.read.parquet(path).collect())
     assert got == [(1, 6, 1), (2, 7, 0)]
+
+
+def test_resume_after_a_crash_between_write_and_commit(spark, scratch, job):
+    """The sink fails right after its first write; the resumed run must not count that batch twice."""
+    from adpulse.streaming.sinks import ChangelogWriter
+
+    topic, path, checkpoint = f"{scratch}/topic", f"{scratch}/changelog", f"{scratch}/ck"
+    write_batches(topic, BATCHES)
+
+    class Crash(ChangelogWriter):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            raise RuntimeError("stopped before the commit")
+
+    def run(callback=None):
+        stream = file_wire_stream(spark, topic, max_files_per_trigger=1)
+        drain(J.start_changelog(stream, lambda: job, path, checkpoint, trigger=None, callback=callback))
+
+    with pytest.raises(Exception, match="stopped before the commit"):
+        run(Crash(lambda: job, path))
+    run()
+    resumed = current_facts(read_changelog(spark, path))
+    assert resumed.agg(F.sum("clicks")).first()[0] == 7
+
+
+def test_late_messages_are_dropped_between_slices(spark, data_dir):
+    from adpulse.plans import facts, streams
+
+    root = os.path.join(data_dir, "sf0.01")
+    kept = streams.stream_tracking_drop_late(spark, root).agg(F.sum("clicks")).first()[0]
+    timed = facts.batch_tracking_to_facts(spark, root).where("dates is not null").agg(F.sum("clicks")).first()[0]
+    assert 0.9 * timed < kept < timed
