@@ -32,6 +32,8 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: A piece holds the same bytes twice in a row.
 _DOUBLED = re.compile(rb"(?s)(.+?)\1")
+#: A word and its punctuation, which the pattern always parts.
+_ENDING = re.compile(r"( ?[A-Za-z]+)([.,]+)")
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 700_000
 #: Characters of a longer piece are not remembered.
@@ -102,6 +104,8 @@ class ByteBpe:
         self.pieces = Remembered(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
+        if ending := _ENDING.fullmatch(piece):
+            return self.pieces[ending[1]] + self.pieces[ending[2]]
         # Equal tokens can come from overlapping pairs only where bytes repeat at
         # once ("ababa"); which pair goes first then depends on the order of merges.
         if _DOUBLED.search(piece.encode()):
