@@ -60,6 +60,22 @@ def job_state_timeline(job: DataFrame, edits: DataFrame) -> DataFrame:
     return timeline.withColumn("valid_to", F.lead("valid_from").over(w))
 
 
+def job_history(job: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each job's states with the periods ``[valid_from, valid_to)`` in which they held.
+
+    The catalogue row is the state before the first edit (``valid_from`` NULL), and the
+    last state is open-ended (``valid_to`` NULL).  Edits that change nothing begin no
+    period.
+    """
+    state = ["campaign_id", "group_id", "company_id"]
+    before = job.select(F.col("id").cast("bigint"), F.lit(None).cast("timestamp").alias("valid_from"), *state)
+    after = edit_states(edits).select(F.col("job_id").alias("id"), F.col("edited_at").alias("valid_from"), *state)
+    w = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    states = before.unionByName(after).withColumn("_before", F.lag(F.struct(*state)).over(w))
+    begun = states.where(~F.struct(*state).eqNullSafe(F.col("_before")))
+    return begun.select("id", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), *state)
+
+
 def company_as_of(rows: DataFrame, time_col: str, job: DataFrame, edits: DataFrame) -> DataFrame:
     """Replace ``company_id`` by the company the row's job had at ``time_col``.
 

@@ -126,3 +126,27 @@ SELECT count(*) AS row_count,
        count(*) FILTER (WHERE impressions IS NULL) AS null_impressions
 FROM fact_history
 """
+
+
+def job_history(spark: SparkSession, root: str) -> DataFrame:
+    """The states of every job with their validity periods, from the catalogue and its edits."""
+    C.start(spark)
+    return D.job_history(C.job(spark, root), C.job_edits(spark, root))
+
+
+JOB_HISTORY_SQL = """
+WITH states AS (
+  SELECT id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, campaign_id, group_id, company_id FROM job
+  UNION ALL
+  SELECT job_id, edited_at, campaign_id, group_id, company_id FROM job_edits
+  QUALIFY row_number() OVER (PARTITION BY job_id, edited_at ORDER BY company_id DESC NULLS LAST,
+                             campaign_id DESC NULLS LAST, group_id DESC NULLS LAST) = 1
+),
+marked AS (
+  SELECT *, row_number() OVER w AS n, lag(campaign_id) OVER w AS c, lag(group_id) OVER w AS g, lag(company_id) OVER w AS o
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
+)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to,
+       campaign_id, group_id, company_id
+FROM marked
+WHERE n = 1 OR campaign_id IS DISTINCT FROM c OR group_id IS DISTINCT FROM g OR company_id IS DISTINCT FROM o"""

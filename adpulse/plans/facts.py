@@ -227,22 +227,23 @@ def check_job_dimension(spark: SparkSession, root: str) -> DataFrame:
 CHECK_JOB_DIMENSION_SQL = "SELECT count(*) AS job_rows FROM job"
 
 
-def load_fact_history(spark: SparkSession, root: str) -> DataFrame:
+def load_fact_history(
+    spark: SparkSession, root: str, csv: str | None = None, store: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Validate archived facts, load the good rows and quarantine the rest.
 
-    Loaded rows are appended to a fact store partitioned by date; rejected
-    rows go to a quarantine table with their reason.  The result lists every
+    The facts come from the CSV files at ``csv`` or else from the history table.
+    Loaded rows are appended to the fact store, partitioned by date; rejected
+    rows go to the quarantine table with their reason.  The result lists every
     input row with its reason (NULL when loaded).
     """
     C.start(spark)
-    history = C.history(spark, root).select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields])
-    judged = validate_history(history)
     base = run_folder(spark, "history_load")
-    T.write_partitioned(judged.where(F.col("reason").isNull()).drop("reason"), f"{base}/facts", mode="append")
-    judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{base}/quarantine")
-    loaded = T.read_partitioned(spark, f"{base}/facts", HISTORY_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(f"{base}/quarantine")
-    return loaded.unionByName(rejected)
+    history = T.read_history_csv(spark, csv) if csv else C.history(spark, root)
+    judged = validate_history(history.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields]))
+    T.write_partitioned(judged.where(F.col("reason").isNull()).drop("reason"), store or f"{base}/facts", mode="append")
+    judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine or f"{base}/quarantine")
+    return judged
 
 
 LOAD_FACT_HISTORY_SQL = r"""

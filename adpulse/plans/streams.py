@@ -8,6 +8,8 @@ production the same builders run on a Kafka source with a 10-second trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +48,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def run_changelog(spark: SparkSession, wire: DataFrame, root: str, base: str, late: str = "keep") -> str:
-    """Drain ``wire`` through the changelog job; return the changelog path."""
+def run_changelog(
+    spark: SparkSession,
+    wire: DataFrame,
+    root: str,
+    base: str,
+    late: str = "keep",
+    load_job: Callable[[], DataFrame] | None = None,
+) -> str:
+    """Drain ``wire`` through the changelog job; return the changelog path.
+
+    ``load_job`` reads the job catalogue for each micro-batch, by default the stored table.
+    """
     path = f"{base}/changelog"
-    drain(J.start_changelog(wire, lambda: C.job(spark, root), path, f"{base}/checkpoint", late=late, trigger=None))
+    load_job = load_job or (lambda: C.job(spark, root))
+    drain(J.start_changelog(wire, load_job, path, f"{base}/checkpoint", late=late, trigger=None))
     return path
 
 

@@ -31,15 +31,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Historical facts in text form: header row, empty field = NULL."""
-    return (
+    """Historical facts in text form: header row, an empty field or empty text is NULL.
+
+    Quotes within text are doubled and text may hold line breaks, so a file is read
+    by one task; export a long history as several files.
+    """
+    rows = (
         spark.read.schema(HISTORY_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .options(escape='"', multiLine=True)
         .csv(path)
     )
+    return rows.withColumn("sources", F.nullif("sources", F.lit("")))
+
+
+def write_history_csv(history: DataFrame, path: str) -> None:
+    """Write historical facts as the files that :func:`read_history_csv` reads."""
+    columns = [F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields]
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    history.select(*columns).write.options(header=True, dateFormat="yyyy-MM-dd", escape='"', **keep_spaces).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "dates", mode: str = "overwrite", spread: list[str] | None = None) -> None:
