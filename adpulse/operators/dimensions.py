@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from adpulse.operators.changelog import latest_per_key
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.operators.rollup import job_company_map
 
 # Among edits of one job at the same instant, the state with the greatest
@@ -113,7 +112,7 @@ def company_as_of(rows: DataFrame, time_col: str, job: DataFrame, edits: DataFra
         (r["job_id"].cast("bigint") == days["_tl_job"]) & (r["_day"] == days["_tl_day"]) & in_interval,
         "left",
     )
-    mapping = broadcast_if_small(job_company_map(job).select(F.col("job_id").alias("_cat_job"), F.col("company_id").alias("_cat_company")))
+    mapping = job_company_map(job).select(F.col("job_id").alias("_cat_job"), F.col("company_id").alias("_cat_company"))
     both = matched.join(mapping, matched["job_id"].cast("bigint") == mapping["_cat_job"], "left")
     company = F.when(F.col("_tl_job").isNotNull(), F.col("_tl_company")).otherwise(F.col("_cat_company"))
     out_cols = [company.cast("int").alias("company_id") if c == "company_id" else F.col(c) for c in rows.columns]

@@ -1,26 +1,8 @@
-"""Join helpers: size-checked broadcast and an exact bucketed as-of join."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is shipped whole to every task.  A row of
-# the job-to-company map is two integers, so this bound stays far below the
-# broadcast size limit; beyond it the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows of ``df``.
-
-    The count of a parquet dimension is answered from file footers.  Larger
-    inputs are returned unhinted and join by shuffle (with AQE free to
-    re-plan at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.measures import hourly_measures
 from adpulse.functions.wire import TS_PATTERN
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.schemas import FACT_COLUMNS, LIVE_SOURCE
 
 
@@ -40,15 +39,14 @@ def job_company_map(job: DataFrame) -> DataFrame:
     return job.select(F.col("id").cast("bigint").alias("job_id"), F.col("company_id").cast("int"))
 
 
-def enrich_company(facts: DataFrame, job: DataFrame, *, broadcast_max_rows: int | None = None) -> DataFrame:
+def enrich_company(facts: DataFrame, job: DataFrame) -> DataFrame:
     """Add ``company_id`` of the fact's job; unknown or NULL jobs get NULL.
 
     Campaign and group stay as the events carried them.  ``job.id`` must be
-    unique.  The join runs after aggregation, and the map is broadcast only
-    when its row count is within the bound.
+    unique.  The join runs after aggregation; Spark broadcasts the map if its size
+    is below the session's threshold and splits hot jobs otherwise.
     """
     mapping = job_company_map(job).withColumnRenamed("job_id", "_job_id")
-    mapping = broadcast_if_small(mapping) if broadcast_max_rows is None else broadcast_if_small(mapping, broadcast_max_rows)
     joined = facts.drop("company_id").join(mapping, facts["job_id"].cast("bigint") == mapping["_job_id"], "left")
     return joined.drop("_job_id")
 

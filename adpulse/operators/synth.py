@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.measures import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from adpulse.functions.wire import TS_PATTERN
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.schemas import EVENT_COLUMNS
 from adpulse.session import shared_root
 
@@ -128,6 +127,6 @@ def synthesize_events(
         *[draw(seed, k, sizes[k]).alias(f"_{k}") for k in pools],
     )
     for k, pool in pools.items():
-        p = broadcast_if_small(pool.select(F.col("idx").alias(f"_{k}"), F.col("value").cast("int").alias(k)))
+        p = pool.select(F.col("idx").alias(f"_{k}"), F.col("value").cast("int").alias(k))
         events = events.join(p, f"_{k}", "left")
     return events.select(*EVENT_COLUMNS)
