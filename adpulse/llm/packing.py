@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -22,11 +23,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpulse.llm.storage import read_documents, stored
-from adpulse.llm.tokens import Remembered
+from adpulse.llm.tokens import Remembered, byte_table
 
 #: Groups that share the numbering of pieces of one length, so that a frequent length is split.
 SHARES = 64
-_WORD = re.compile(r"([a-z]+)([.,]+)")
+#: Lower-case letters below U+0100; the tokenizer splits no run of them.
+_LETTERS = "a-zªµºß-öø-ÿ"
+#: Letters and the punctuation after them, which the tokenizer always parts.
+_ENDING = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]+)")
+_WORD = re.compile(f"[{_LETTERS}]+")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordBpe:
@@ -44,6 +53,8 @@ class WordBpe:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.table = dict(enumerate(byte_table()))
         self.words = Remembered(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
@@ -51,9 +62,12 @@ class WordBpe:
             lower = word.lower()
             if lower != word:
                 return self.words[lower]
-            if ending := _WORD.fullmatch(word):
+            if _WORD.fullmatch(word):  # nothing to normalize or split: the merges alone decide
+                plain = word if word.isascii() else word.encode().decode("latin-1").translate(self.table)
+                return _packed([token.id for token in self.model.tokenize(plain)])
+            if ending := _ENDING.fullmatch(word):
                 return self.words[ending[1]] + self.words[ending[2]]
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
