@@ -33,7 +33,9 @@ _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: A piece holds the same bytes twice in a row.
 _DOUBLED = re.compile(rb"(?s)(.+?)\1")
 #: A word and its punctuation, which the pattern always parts.
-_ENDING = re.compile(r"( ?[A-Za-z]+)([.,]+)")
+_ENDING = re.compile(r"( ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+#: A word that the pattern keeps in one piece.
+_WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 700_000
 #: Characters of a longer piece are not remembered.
@@ -95,6 +97,8 @@ class ByteBpe:
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
+        self.model = self.tokenizer.model
+        self.table = dict(enumerate(table))
         self.exact = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         to_byte = {c: b for b, c in enumerate(table)}
         self.bytes_of = [b""] * (max(self.ranks.values()) + 1)
@@ -108,8 +112,11 @@ class ByteBpe:
             return self.pieces[ending[1]] + self.pieces[ending[2]]
         # Equal tokens can come from overlapping pairs only where bytes repeat at
         # once ("ababa"); which pair goes first then depends on the order of merges.
-        if _DOUBLED.search(piece.encode()):
+        data = piece.encode()
+        if _DOUBLED.search(data):
             ids = self.exact.encode_ordinary(piece)
+        elif _WORD.fullmatch(piece):  # nothing to split: the merges alone decide
+            ids = [token.id for token in self.model.tokenize(data.decode("latin-1").translate(self.table))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return np.array(ids, dtype="<i4").tobytes()
