@@ -174,7 +174,8 @@ def decode_documents(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(shared.value)
         for batch in batches:
-            data = [bpe.decode(ids or []) for ids in batch.column(len(kept)).to_pylist()]
+            # One row at a time: a batch of ids as Python integers would fill the memory.
+            data = [bpe.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in batch.column(len(kept))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], names=[*kept, "data"])
 
     rows = encoded.select(*kept, ids_col)
