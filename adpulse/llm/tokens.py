@@ -38,6 +38,8 @@ _ENDING = re.compile(r"( ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 _WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 700_000
+#: The same for byte-level pieces, as the workers that decode keep theirs beside them.
+REMEMBERED_PIECES = 250_000
 #: Characters of a longer piece are not remembered.
 LONG = 64
 
@@ -105,7 +107,7 @@ class ByteBpe:
         for text, rank in vocabulary.items():
             self.bytes_of[rank] = bytes([to_byte[c] for c in text])
         self.lengths = np.array([len(t) for t in self.bytes_of])
-        self.pieces = Remembered(self._encode_piece)
+        self.pieces = Remembered(self._encode_piece, REMEMBERED_PIECES)
 
     def _encode_piece(self, piece: str) -> bytes:
         if ending := _ENDING.fullmatch(piece):
