@@ -18,15 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adpulse.llm.numbering import number_by_length
 from adpulse.llm.storage import read_documents, stored
 from adpulse.llm.tokens import Remembered, byte_table
 
-#: Groups that share the numbering of pieces of one length, so that a frequent length is split.
-SHARES = 64
 #: Lower-case letters below U+0100; the tokenizer splits no run of them.
 _LETTERS = "a-zªµºß-öø-ÿ"
 #: Letters and the punctuation after them, which the tokenizer always parts.
@@ -169,23 +168,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, id_col: str = "doc_id") -> Dat
 
     (id, piece) must be unique.  Columns with the added names are replaced.
     """
-    share = F.pmod(F.xxhash64(id_col, "piece"), F.lit(SHARES))
-    pieces = pieces.drop("sequence_id", "offset").withColumn("__share", share)
-    groups = pieces.groupBy("length", "__share").count()
-    # At most capacity x SHARES rows: a histogram, not the pieces.
-    before = Window.partitionBy("length").orderBy("__share").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("__base", F.coalesce(F.sum("count").over(before), F.lit(0))).checkpoint()
-    counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    pieces = pieces.drop("sequence_id", "offset")
+    # A row per token count: a histogram, not the pieces.
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     keys = (plan[:, 0] << 44) | plan[:, 1]
-    within = Window.partitionBy("length", "__share").orderBy(id_col, "piece")
-    numbered = (
-        pieces.withColumn("__number", F.row_number().over(within) - 1)
-        .join(F.broadcast(groups.drop("count")), ["length", "__share"])
-        .withColumn("__number", F.col("__number") + F.col("__base"))
-        .drop("__share", "__base")
-    )
+    numbered = number_by_length(pieces, counts, [id_col, "piece"])
     kept = [c for c in numbered.columns if c != "__number"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
