@@ -89,11 +89,6 @@ def event_columns(event: Column) -> list[Column]:
     return fields + [parse_event_time(typed_field(event, "ts")).alias("event_time")]
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the value is one complete JSON object in valid UTF-8."""
-    return parse_event(value_text(value)).isNotNull()
-
-
 def reject_reason(value: Column, event: Column) -> Column:
     """First reason a message cannot become a complete timed event, else NULL.
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.measures import CLICK, KNOWN_TRACKS, is_track, rate
-from adpulse.functions.wire import is_json_object
+from adpulse.functions.wire import typed_field
+from adpulse.operators.decode import parsed
 
 # Declared lateness after the end of an event hour.
 LATENESS_SECONDS = 10 * 60
@@ -121,19 +122,16 @@ def reject_rate_by_partition(judged: DataFrame) -> DataFrame:
     return agg.withColumn("reject_pct", rate(F.col("rejects"), F.col("messages")))
 
 
-def unknown_track_types(decoded: DataFrame) -> DataFrame:
+def unknown_track_types(wire: DataFrame) -> DataFrame:
     """Event types outside the known four among messages that are JSON objects.
 
-    ``decoded`` must carry ``_object`` (the value is one JSON object).
+    ``normalized`` is the type in lower case without white space around it, Unicode
+    spaces included.
     """
-    odd = decoded.where(F.col("_object") & ~F.coalesce(F.col("custom_track").isin(*KNOWN_TRACKS), F.lit(False)))
-    agg = odd.groupBy("custom_track").agg(F.count(F.lit(1)).alias("messages"))
-    return agg.withColumn("normalized", F.lower(F.btrim(F.col("custom_track"), F.lit(" \t\r\n"))))
-
-
-def object_flag(wire: DataFrame) -> DataFrame:
-    """Wire rows plus ``_object``: the value is one complete JSON object."""
-    return wire.withColumn("_object", is_json_object(F.col("value")))
+    types = parsed(wire).where(F.col("_e").isNotNull()).select(typed_field(F.col("_e"), "custom_track").alias("custom_track"))
+    agg = types.groupBy("custom_track").agg(F.count(F.lit(1)).alias("messages"))
+    odd = agg.where(~F.coalesce(F.col("custom_track").isin(*KNOWN_TRACKS), F.lit(False)))
+    return odd.withColumn("normalized", F.lower(F.regexp_replace("custom_track", r"(?U)^\s+|\s+$", "")))
 
 
 def sketch_distinct(df: DataFrame, keys: list[str], col: str, lg_k: int, count_name: str, distinct_name: str) -> DataFrame:

@@ -9,6 +9,15 @@ from adpulse.functions.wire import event_columns, parse_event, reject_reason, va
 from adpulse.schemas import DECODED_COLUMNS
 
 
+def parsed(wire: DataFrame) -> DataFrame:
+    """Wire rows plus ``_e``, the parsed value.
+
+    Spark copies an expression into every filter above it, but none passes a
+    generator: behind this one, of a single row, each value is parsed once.
+    """
+    return wire.select("*", F.explode(F.array(parse_event(value_text(F.col("value"))))).alias("_e"))
+
+
 def decode_wire(wire: DataFrame) -> DataFrame:
     """One typed event per message, identified by (topic, partition, offset).
 
@@ -16,22 +25,34 @@ def decode_wire(wire: DataFrame) -> DataFrame:
     position and value are read, so the key and broker time are pruned
     from the scan unless a caller keeps them.
     """
-    parsed = wire.select("topic", "partition", "offset", parse_event(value_text(F.col("value"))).alias("_e"))
-    return parsed.select("topic", "partition", "offset", *event_columns(F.col("_e")))
+    return decode_wire_keeping(wire)
 
 
 def decode_wire_keeping(wire: DataFrame, *extra: str) -> DataFrame:
     """Like :func:`decode_wire` but also keeps ``extra`` wire columns."""
-    parsed = wire.select(
-        "topic", "partition", "offset", *extra, parse_event(value_text(F.col("value"))).alias("_e")
-    )
-    return parsed.select(*DECODED_COLUMNS[:3], *event_columns(F.col("_e")), *extra)
+    return parsed(wire).select(*DECODED_COLUMNS[:3], *event_columns(F.col("_e")), *extra)
+
+
+def decodable_events(wire: DataFrame) -> DataFrame:
+    """Typed events of the messages whose value is one complete JSON object."""
+    found = parsed(wire).where(F.col("_e").isNotNull())
+    return found.select(*DECODED_COLUMNS[:3], *event_columns(F.col("_e")))
 
 
 def with_reject_reason(wire: DataFrame) -> DataFrame:
     """Wire rows plus ``reason``: NULL when accepted, else the first failure."""
-    parsed = wire.withColumn("_e", parse_event(value_text(F.col("value"))))
-    return parsed.withColumn("reason", reject_reason(F.col("value"), F.col("_e"))).drop("_e")
+    return parsed(wire).withColumn("reason", reject_reason(F.col("value"), F.col("_e"))).drop("_e")
+
+
+def judged_events(wire: DataFrame) -> DataFrame:
+    """Decoded events plus ``value`` and ``reason``, from one parse of each message.
+
+    An accepted message has no reason and needs its value no longer; a rejected one
+    keeps it.
+    """
+    judged = parsed(wire).withColumn("reason", reject_reason(F.col("value"), F.col("_e")))
+    kept = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return judged.select(*DECODED_COLUMNS[:3], *event_columns(F.col("_e")), kept, "reason")
 
 
 def split_rejects(wire: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,15 +70,10 @@ def dedupe_events(decoded: DataFrame, *, arrival: str = "timestamp") -> DataFram
     lowest partition, then the lowest offset.  ``decoded`` must carry the
     ``arrival`` column; it is dropped from the output.  The choice is a
     grouped ``min`` over a struct, so duplicates collapse map-side before
-    the shuffle on the event id.
+    the one shuffle; a message without an id is a group of its own.
     """
-    rest = [c for c in DECODED_COLUMNS if c not in ("topic", "partition", "offset", "create_time")]
-    ids = decoded.where(F.col("create_time").isNotNull())
-    kept = (
-        ids.groupBy("create_time")
-        .agg(F.min(F.struct(arrival, "partition", "offset", "topic", *rest)).alias("_k"))
-        .select("create_time", "_k.*")
-        .select(*DECODED_COLUMNS)
-    )
-    no_id = decoded.where(F.col("create_time").isNull()).select(*DECODED_COLUMNS)
-    return kept.unionByName(no_id)
+    place = ["partition", "offset", "topic"]
+    rest = [c for c in DECODED_COLUMNS if c not in (*place, "create_time")]
+    alone = F.when(F.col("create_time").isNull(), F.struct(*place))
+    first = decoded.groupBy("create_time", alone.alias("_alone")).agg(F.min(F.struct(arrival, *place, *rest)).alias("_k"))
+    return first.select("create_time", "_k.*").select(*DECODED_COLUMNS)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import audits as A
-from adpulse.operators.decode import decode_wire_keeping, dedupe_events, with_reject_reason
-from adpulse.operators.decode import split_rejects as split
+from adpulse.operators.decode import dedupe_events, judged_events, with_reject_reason
+from adpulse.operators.rollup import events_to_facts
 from adpulse.plans import common as C
 from adpulse.plans.sql import DECODED_WIRE_CTE, ratio2
+from adpulse.schemas import DECODED_COLUMNS
 from adpulse.session import run_folder
+from adpulse.sources import tables as T
 
 _W = "WITH " + DECODED_WIRE_CTE
 
@@ -34,17 +37,21 @@ _REASON_SQL = """CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
             WHEN event_time IS NULL THEN 'bad_time' END"""
 
 
-def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected messages with their reason, written to a quarantine table.
+def split_rejects(spark: SparkSession, root: str, facts: str | None = None) -> DataFrame:
+    """Rejected messages with their reason; the accepted ones are rolled up into ``facts``.
 
-    The accepted messages continue unchanged to the rollup; here they are
-    left lazy, and the quarantine table is what the job returns.
+    One pass parses the messages and writes both kinds, apart from each other: the
+    rejects are the quarantine table that is returned, and the accepted events go on to
+    the hourly facts, written by date.
     """
     C.start(spark)
-    _accepted, rejected = split(C.wire(spark, root))
-    out = run_folder(spark, "quarantine")
-    rejected.write.mode("append").parquet(out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "value", "reason")
+    base = run_folder(spark, "judged_messages")
+    judged = judged_events(C.wire(spark, root))
+    judged.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(base)
+    stored = spark.read.schema(judged.schema.add("rejected", "boolean")).parquet(base)
+    accepted = stored.where("not rejected").select(*DECODED_COLUMNS)
+    T.write_partitioned(events_to_facts(accepted, C.job(spark, root)), facts or run_folder(spark, "accepted_facts"))
+    return stored.where("rejected").select("topic", "partition", "offset", "value", "reason")
 
 
 SPLIT_REJECTS_SQL = (
@@ -176,14 +183,13 @@ FROM (SELECT topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS a
 
 def unknown_track_types(spark: SparkSession, root: str) -> DataFrame:
     C.start(spark)
-    flagged = A.object_flag(C.wire(spark, root))
-    return A.unknown_track_types(decode_wire_keeping(flagged, "_object"))
+    return A.unknown_track_types(C.wire(spark, root))
 
 
 UNKNOWN_TRACK_TYPES_SQL = (
     _W
-    + """
-SELECT custom_track, count(*) AS messages, lower(trim(custom_track, ' ' || chr(9) || chr(13) || chr(10))) AS normalized
+    + r"""
+SELECT custom_track, count(*) AS messages, lower(regexp_replace(custom_track, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS normalized
 FROM decoded WHERE is_obj AND (custom_track IS NULL OR custom_track NOT IN ('click', 'conversion', 'qualified', 'unqualified'))
 GROUP BY custom_track"""
 )

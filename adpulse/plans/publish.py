@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.wire import encode_key, encode_value, format_event_time, is_json_object
-from adpulse.operators.decode import decode_wire
+from adpulse.functions.wire import encode_key, encode_value, format_event_time
+from adpulse.operators.decode import decodable_events
 from adpulse.operators.synth import DEFAULT_SPAN, DEFAULT_START, synthesize_events
 from adpulse.plans import common as C
 from adpulse.session import run_folder
@@ -51,8 +51,7 @@ def publish_tracking_events(
     one, a folder of files stands in for the topic.
     """
     C.start(spark)
-    wire = C.wire(spark, root).where(is_json_object(F.col("value")))
-    messages = encode_events(decode_wire(wire))
+    messages = encode_events(decodable_events(C.wire(spark, root)))
     out = run_folder(spark, "published")
     publish(messages, out, bootstrap_servers, topic)
     return messages if bootstrap_servers else spark.read.parquet(out).select("key", "value")

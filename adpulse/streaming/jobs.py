@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.measures import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED, click_bid, count_track, hourly_measures, is_track
 from adpulse.functions.wire import encode_key, encode_value, format_event_time
-from adpulse.operators.decode import decode_wire, decode_wire_keeping, split_rejects
+from adpulse.operators.decode import decode_wire, decode_wire_keeping, judged_events, split_rejects
 from adpulse.operators.reports import top_publishers_by_spend
 from adpulse.operators.rollup import hour_keys
 from adpulse.schemas import FACT_KEYS
@@ -213,8 +213,7 @@ def start_rejects_quarantine(wire: DataFrame, folder: str, checkpoint: str, *, t
 
 def clean_messages(wire: DataFrame) -> DataFrame:
     """Accepted messages re-encoded as (key, value) keyed by job id."""
-    accepted, _rejected = split_rejects(wire)
-    events = decode_wire(accepted)
+    events = judged_events(wire).where(F.col("reason").isNull())
     return events.select(
         encode_key(F.col("job_id")).alias("key"),
         encode_value({"ts": format_event_time(F.col("event_time"))}).alias("value"),

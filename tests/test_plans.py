@@ -3,9 +3,11 @@
 import os
 
 from adpulse.operators.changelog import current_facts
-from adpulse.operators.decode import decode_wire
+from adpulse.operators.decode import decode_wire, judged_events
 from adpulse.operators.rollup import events_to_facts
+from adpulse.plans import audits
 from adpulse.plans import common as C
+from adpulse.streaming.jobs import clean_messages
 
 
 def plan_text(df):
@@ -38,3 +40,22 @@ def test_flagship_plan_shape(spark, data_dir):
 def test_current_rows_preaggregate(spark, data_dir):
     text = plan_text(current_facts(C.changelog(spark, os.path.join(data_dir, "sf0.01"))))
     assert "partial_max" in text
+
+
+def test_each_message_is_parsed_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    jobs = [
+        audits.dedupe_tracking_events,
+        audits.duplicate_event_audit,
+        audits.inactive_jobs,
+        audits.job_activity_span,
+        audits.late_event_audit,
+        audits.reject_rate_by_partition,
+        audits.unknown_track_types,
+        audits.approx_ingest_lag_percentiles,
+    ]
+    plans = [job(spark, root) for job in jobs] + [judged_events(C.wire(spark, root)).where("reason is null"), clean_messages(C.wire(spark, root))]
+    for df in plans:
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        assert text.count("from_json") == 1 and text.count("Relation") <= 2, text
