@@ -256,6 +256,70 @@ def repeated_spans(
 ) -> DataFrame:
     """(id, spans) of the documents that share a ``length``-byte string with any other place.
 
+    Texts that differ must have different ids; :func:`remove_repeats` takes any rows.
+    ``spans`` are the maximal ranges [start, end) of UTF-8 bytes covered by such
+    strings, in order.  Rows without an id are left out.  Null and short texts
+    have no spans; identical documents are covered whole, every copy of them.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    texts = texts.where("doc is not null")
+    runs = compare_neighbours(stored(_runs(texts, length, gram), "window_runs"), "window_runs_compared")
+    runs = stored(runs.where("repeats or differs"), "window_runs_judged")
+    unsettled, _ = _with_arrays(texts, runs.where("differs"), "unsettled_documents", "runs")
+    suffixes = compare_neighbours(_suffixes(unsettled.where("runs is not null"), length), "suffixes_compared")
+    windows = runs.where("repeats").unionByName(suffixes.where("repeats"))
+    arrays = windows.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "windows"))).alias("found"))
+    merged = arrays.mapInArrow(
+        lambda batches: _merge_spans(batches, length), "doc long, spans array<struct<start: long, end: long>>"
+    )
+    return merged.withColumnRenamed("doc", id_col)
+
+
+def remove_spans(
+    docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Add ``kept`` (the bytes outside the spans) and ``spans`` to every document.
+
+    A null text counts as empty; a document without spans has null ``spans``.
+    Names already taken by columns of ``docs`` are replaced.
+    """
+    docs = docs.drop("kept", "spans")
+    spans = stored(spans, "repeated_spans")
+    words = stored(bloom_words(spans, id_col), "repeated_span_documents")
+    flagged = maybe_member(docs, words, id_col, "__maybe")
+    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    size = F.octet_length(data).cast("long")
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.col("spans.end"))
+    ends = F.concat(F.col("spans.start"), F.array(size))
+    pieces = F.arrays_zip(starts.alias("a"), ends.alias("b"))
+    # Pieces are joined as hexadecimal text, since only text joins in one step.
+    cut = F.transform(pieces, lambda p: F.hex(F.substring(data, (p["a"] + 1).cast("int"), (p["b"] - p["a"]).cast("int"))))
+    kept = F.unhex(F.array_join(cut, ""))
+    some = flagged.where("maybe").drop("maybe").join(arrays, "doc", "left")
+    return some, flagged.where("not maybe").drop("maybe")
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Turn each document's repeated windows into its maximal covered byte ranges."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        spans = []
+        for found in batch.column(1):
+            runs = found.values
+            start = runs.field("first").to_numpy()
+            end = np.maximum.accumulate(start + runs.field("windows").to_numpy() + length - 1)
+            opens = np.concatenate(([0], np.flatnonzero(start[1:] > end[:-1]) + 1))
+            closes = np.concatenate((opens[1:], [len(start)])) - 1
+            spans.append([{"start": s, "end": e} for s, e in zip(start[opens].tolist(), end[closes].tolist())])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, type=kind)], names=["doc", "spans"])
+
+
+def repeated_spans(
+    docs: DataFrame, length: int = 400, gram: int = 200, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(id, spans) of the documents that share a ``length``-byte string with any other place.
+
+    Texts that differ must have different ids; :func:`remove_repeats` takes any rows.
     ``spans`` are the maximal ranges [start, end) of UTF-8 bytes covered by such
     strings, in order.  Rows without an id are left out.  Null and short texts
     have no spans; identical documents are covered whole, every copy of them.
@@ -302,10 +366,24 @@ def remove_spans(
     return cut.unionByName(none.withColumn("kept", data)).drop("__maybe")
 
 
+def remove_repeats(
+    docs: DataFrame, length: int = 400, gram: int = 200, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Find and remove strings of ``length`` bytes that occur more than once.
+
+    Adds the columns of :func:`remove_spans`.  Every row counts as a document of its own:
+    rows may repeat, lack an id or share one id with different texts.
+    """
+    known = docs.groupBy(F.col(id_col).alias("id")).count()
+    unique = known.where("count > 1 or id is null").isEmpty()
+    key = F.col(id_col).cast("long") if unique else F.xxhash64(id_col, text_col)
+    keyed = docs.withColumn("__doc", key)
+    return remove_spans(keyed, repeated_spans(keyed, length, gram, "__doc", text_col), "__doc", text_col).drop("__doc")
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document once strings of 400 repeated bytes are removed."""
-    docs = read_documents(spark, root).select("doc_id", "text")
-    cut = remove_spans(docs, repeated_spans(docs, length=400))
+    cut = remove_repeats(read_documents(spark, root).select("doc_id", "text"), length=400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select(
         "doc_id",
@@ -313,4 +391,5 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce(F.when(F.col("spans").isNotNull(), F.size("spans")), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )

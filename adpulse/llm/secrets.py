@@ -129,21 +129,17 @@ def redact(
     docs: DataFrame, spans: DataFrame, mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Replace the secret part of every span by ``mark``; overlapping spans give one mark."""
-    ranges = F.sort_array(F.collect_list(F.struct(F.col("value_start").alias("a"), F.col("end").alias("b"))))
-    marked = spans.groupBy(F.col(id_col).alias("__id")).agg(ranges.alias("__spans"))
+    done = Window.partitionBy("id").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    parts = spans.select(F.col(id_col).alias("id"), F.col("value_start").alias("a"), F.col("end").alias("b"))
+    parts = parts.withColumn("from", F.coalesce(F.max("b").over(done), F.lit(0)))
+    clear = F.when(F.col("a") >= F.col("from"), F.struct("from", F.col("a").alias("to")))  # text before a new mark
+    marked = parts.groupBy(F.col("id").alias("__id")).agg(F.sort_array(F.collect_list(clear)).alias("__clear"), F.max("b").alias("__end"))
     text = F.col(text_col)
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, (done["at"] + 1).cast("int"), (span["a"] - done["at"]).cast("int"))
-        fresh = F.struct(F.concat(done["out"], before, F.lit(mark)).alias("out"), span["b"].alias("at"))
-        more = F.struct(done["out"].alias("out"), F.greatest(done["at"], span["b"]).alias("at"))
-        return F.when((span["a"] >= done["at"]), fresh).otherwise(more)
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-    finish = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    clean = F.when(F.col("__spans").isNull(), text).otherwise(F.aggregate("__spans", start, step, finish))
+    cut = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+    pieces = F.concat(F.transform("__clear", lambda c: cut(c["from"], c["to"])), F.array(cut(F.col("__end"), F.length(text))))
+    clean = F.when(F.col("__end").isNull(), text).otherwise(F.array_join(pieces, mark))
     joined = docs.join(marked, docs[id_col] == marked["__id"], "left")
-    return joined.withColumn(text_col, clean).drop("__id", "__spans")
+    return joined.withColumn(text_col, clean).drop("__id", "__clear", "__end")
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

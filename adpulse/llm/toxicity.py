@@ -110,9 +110,12 @@ def pick_labelled(docs: DataFrame, labels: DataFrame, limit: int, id_col: str =
 def score(docs: DataFrame, weights: list[tuple[int, float]], bits: int = 20, text_col: str = "text") -> DataFrame:
     """Add ``score`` to every document; null and empty texts get the score of the bias alone.
 
-    A column of that name is replaced.
+    A column of that name is replaced.  Without weights nothing was learned, and all
+    scores are 0.
     """
     docs = docs.drop("score")
+    if not weights:
+        return docs.withColumn("score", F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     place = docs.columns.index(text_col)
 

@@ -8,7 +8,7 @@ import xxhash
 
 from adpulse.llm.components import connected_components
 from adpulse.llm.embeddings import near_vectors
-from adpulse.llm.repeats import remove_spans, repeated_spans
+from adpulse.llm.repeats import remove_repeats, remove_spans, repeated_spans
 from adpulse.llm.simhash import fingerprint, link_fingerprints, near_duplicates
 
 
@@ -87,6 +87,18 @@ def test_repeated_passages_match_brute_force(odd, texts, length, gram):
     assert repeated_spans(odd.limit(0)).count() == 0
 
 
+def test_repeats_among_rows_with_clashing_names_and_ids(spark):
+    # Made-up texts: id 1 stands for two of them, and one row has no id.
+    shared = " ".join(f"shared{i}" for i in range(20))
+    rows = [(1, f"one {shared}"), (1, "another text"), (2, f"{shared} two"), (None, f"drei {shared}"), (3, None)]
+    docs = spark.createDataFrame([(i, t, 0, 0, "kept") for i, t in rows], "doc_id bigint, text string, word int, mask int, kept string")
+    cut = remove_repeats(docs, length=60, gram=20).collect()
+    assert sorted((r["text"] or "", bytes(r["kept"])) for r in cut) == sorted(
+        [(f"one {shared}", b"one"), ("another text", b"another text"), (f"{shared} two", b" two"), (f"drei {shared}", b"drei"), ("", b"")]
+    )
+    assert {"word", "mask"} <= set(cut[0].asDict())
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 8))
