@@ -14,6 +14,8 @@ from adpulse.llm.storage import read_documents, stored
 
 #: Documents that score this much or more are rejected.
 TOXIC = 0.3
+#: Bytes of the shortest repeated passage that is cut: less than 50 words of any language take.
+PASSAGE = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs elsewhere too."""
-    cut = repeats.remove_spans(docs, repeats.repeated_spans(docs, length=400))
+    """Cut out every passage of ``PASSAGE`` bytes or more that occurs elsewhere too."""
+    cut = repeats.remove_repeats(docs, length=PASSAGE, gram=PASSAGE // 4)
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
     return _with_text(cut, text).select(docs.columns)
 
