@@ -8,7 +8,7 @@ micro-batches harmless, and combine live and archived facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.measures import exact_sum, money, sum_or_zero
@@ -64,6 +64,27 @@ def replay_safe(changelog: DataFrame) -> DataFrame:
     return kept.select(*CHANGELOG_COLUMNS).dropDuplicates()
 
 
+def deliveries(changelog: DataFrame) -> DataFrame:
+    """Each delivery of each micro-batch: batch_id, updated_at and its number, from 1."""
+    written = Window.partitionBy("batch_id").orderBy("updated_at")
+    return changelog.select("batch_id", "updated_at").distinct().withColumn("delivery", F.row_number().over(written))
+
+
+def merge_current_facts(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Current facts after ``rows`` of the changelog are merged into ``stored`` ones.
+
+    Adds ``_before`` (the stored row of the key, NULL for a new key) and ``_replaced``.
+    """
+    rest = [c for c in CHANGELOG_COLUMNS if c not in FACT_KEYS and c not in CURRENT_ROW_ORDER]
+    row = F.struct(*CURRENT_ROW_ORDER, *rest)
+    both = stored.select(*CHANGELOG_COLUMNS, F.lit(True).alias("_stored")).unionByName(
+        rows.select(*CHANGELOG_COLUMNS, F.lit(False).alias("_stored"))
+    )
+    merged = both.groupBy(*FACT_KEYS).agg(F.max(row).alias("_latest"), F.max(F.when(F.col("_stored"), row)).alias("_before"))
+    replaced = F.col("_before").isNotNull() & (F.col("_latest") != F.col("_before"))
+    return merged.select(*FACT_KEYS, "_latest.*", "_before", replaced.alias("_replaced"))
+
+
 def unified_facts(changelog: DataFrame, history: DataFrame) -> DataFrame:
     """Current live facts plus every archived fact, in the live layout.
 

@@ -17,6 +17,7 @@ from adpulse.plans.sql import CURRENT_FACTS_CTE, FACTS_FROM_WIRE_CTE, money2
 from adpulse.schemas import CHANGELOG_SCHEMA, FACT_SCHEMA, HISTORY_SCHEMA, UNIFIED_SCHEMA
 from adpulse.session import run_folder
 from adpulse.sources import tables as T
+from adpulse.sources.slices import read_slices, replace_slices
 
 
 def batch_tracking_to_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +117,65 @@ def compact_current_facts(spark: SparkSession, root: str) -> DataFrame:
     return T.read_partitioned(spark, out, CHANGELOG_SCHEMA)
 
 
+#: Micro-batches of one run: a day of the 10-second trigger.
+BATCHES_PER_RUN = 8_640
+_RUNS = "run long, changelog_rows long, new_keys long, replaced_keys long, table_rows long, total_clicks long"
+
+
+def maintain_current_facts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge new changelog batches into a stored table of current facts, a day's batches at a time.
+
+    Each run reads only its own batches and the stored dates that they touch, and
+    readers of ``store`` see it change at once.  Runs that ``store`` already holds are
+    skipped, except the latest, which may have grown.  Returns a row for each run.
+    """
+    C.start(spark)
+    store = store or run_folder(spark, "maintained_facts")
+    log = C.changelog(spark, root)
+    run_of = F.floor(F.col("batch_id") / BATCHES_PER_RUN)
+    done = read_slices(spark, store, CHANGELOG_SCHEMA, "dates").agg(
+        F.max(run_of).alias("run"), F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks")
+    ).first()
+    keys, clicks, out = done["keys"], done["clicks"], []
+    new = log if done["run"] is None else log.where(F.col("batch_id") >= done["run"] * BATCHES_PER_RUN)
+    for run in sorted(r["run"] for r in new.select(run_of.alias("run")).distinct().collect()):
+        rows = log.where((F.col("batch_id") >= run * BATCHES_PER_RUN) & (F.col("batch_id") < (run + 1) * BATCHES_PER_RUN))
+        touched = rows.select(F.col("dates").alias("_date")).distinct()
+        stored = read_slices(spark, store, CHANGELOG_SCHEMA, "dates").join(touched, F.col("dates").eqNullSafe(F.col("_date")), "left_semi")
+        read, merged = Observation("rows read"), Observation("keys merged")
+        facts = CL.merge_current_facts(stored, rows.observe(read, F.count(F.lit(1)).alias("rows"))).observe(
+            merged,
+            F.count_if(F.col("_before").isNull()).alias("new"),
+            F.count_if("_replaced").alias("replaced"),
+            F.sum(F.col("clicks") - F.coalesce("_before.clicks", F.lit(0))).alias("clicks"),
+        )
+        replace_slices(facts.select(*CHANGELOG_SCHEMA.names), store, "dates")
+        keys, clicks = keys + merged.get["new"], clicks + merged.get["clicks"]
+        out.append((run, read.get["rows"], merged.get["new"], merged.get["replaced"], keys, clicks))
+    return spark.createDataFrame(out, _RUNS)
+
+
+_KEY_SQL = "job_id, dates, hours, campaign_id, group_id, publisher_id"
+MAINTAIN_CURRENT_FACTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, batch_id // {BATCHES_PER_RUN} AS run,
+         row_number() OVER (PARTITION BY batch_id // {BATCHES_PER_RUN}, {_KEY_SQL}
+                            ORDER BY batch_id DESC, updated_at DESC, clicks DESC) AS newest
+  FROM fact_changelog
+),
+states AS (
+  SELECT run, clicks, row_number() OVER w AS nth, lag(clicks, 1, 0) OVER w AS before
+  FROM ranked WHERE newest = 1 WINDOW w AS (PARTITION BY {_KEY_SQL} ORDER BY run)
+),
+runs AS (
+  SELECT run, count(*) FILTER (WHERE nth = 1) AS new_keys, count(*) FILTER (WHERE nth > 1) AS replaced_keys,
+         sum(clicks - before) AS added FROM states GROUP BY run
+)
+SELECT run, (SELECT count(*) FROM ranked WHERE ranked.run = runs.run) AS changelog_rows, new_keys, replaced_keys,
+       CAST(sum(new_keys) OVER (ORDER BY run) AS BIGINT) AS table_rows, CAST(sum(added) OVER (ORDER BY run) AS BIGINT) AS total_clicks
+FROM runs"""
+
+
 def unified_facts(spark: SparkSession, root: str) -> DataFrame:
     """Current live facts plus archived facts, written by date."""
     C.start(spark)
@@ -176,10 +236,21 @@ FULL OUTER JOIN (SELECT *, true AS _f FROM facts) f
 )
 
 
-def replay_batch_idempotent(spark: SparkSession, root: str) -> DataFrame:
-    """What a batch_id-replacing sink holds after every logged delivery."""
+def replay_batch_idempotent(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
+    """Write the logged deliveries to a sink that keeps the last one of each micro-batch.
+
+    First deliveries are written together, then second ones and so on; each write
+    replaces the slices of its batches, so the number of writes is that of the most
+    replayed batch.
+    """
     C.start(spark)
-    return CL.replay_safe(C.changelog(spark, root))
+    log = C.changelog(spark, root)
+    sink = sink or run_folder(spark, "replayed_changelog")
+    known = CL.deliveries(log)
+    for n in range(1, (known.agg(F.max("delivery")).first()[0] or 0) + 1):
+        rows = log.join(known.where(F.col("delivery") == n), ["batch_id", "updated_at"], "left_semi")
+        replace_slices(rows.select(*CHANGELOG_SCHEMA.names).dropDuplicates(), sink, "batch_id")
+    return read_slices(spark, sink, CHANGELOG_SCHEMA, "batch_id")
 
 
 REPLAY_BATCH_IDEMPOTENT_SQL = r"""

@@ -19,9 +19,10 @@ from adpulse.operators.changelog import current_facts, current_facts_without_bat
 from adpulse.operators.reports import verify_totals
 from adpulse.plans import common as C
 from adpulse.plans.sql import DECODED_WIRE_CTE, FACTS_FROM_WIRE_CTE
-from adpulse.schemas import CHANGELOG_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
+from adpulse.schemas import CHANGELOG_SCHEMA, FACT_SCHEMA
 from adpulse.session import run_folder
 from adpulse.sources import tables as TB
+from adpulse.sources.slices import read_slices
 from adpulse.sources.wire import as_glob, file_wire_stream
 from adpulse.streaming import jobs as J
 
@@ -153,20 +154,22 @@ def stream_current_facts_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream_upsert")
     path = f"{base}/current"
     drain(J.start_current_facts_upsert(wire_stream(spark, root), lambda: C.job(spark, root), path, f"{base}/checkpoint", trigger=None))
-    return read_or_empty(spark, path, FACT_SCHEMA).select(*FACT_COLUMNS)
+    return read_slices(spark, path, FACT_SCHEMA, "dates")
 
 
-_TOTALS = T.StructType(
+TOTALS = T.StructType(
     [T.StructField(n, T.LongType()) for n in ["messages", "clicks", "conversions", "qualified", "disqualified"]]
     + [T.StructField("spend", T.DoubleType())]
 )
-_CAMPAIGNS = T.StructType(
+CAMPAIGNS = T.StructType(
     [T.StructField("campaign_id", T.IntegerType()), T.StructField("clicks", T.LongType()), T.StructField("conversions", T.LongType())]
 )
-_TOP = T.StructType(
+TOP = T.StructType(
     [T.StructField("rank", T.IntegerType()), T.StructField("publisher_id", T.IntegerType()), T.StructField("spend", T.DoubleType())]
 )
-_HOURS = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("clicks", T.LongType())])
+HOURS = T.StructType(
+    [T.StructField("hour_start", T.TimestampType()), T.StructField("clicks", T.LongType()), T.StructField("dates", T.DateType())]
+)
 _REJECTS = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -183,28 +186,28 @@ def stream_kpi_running_totals(spark: SparkSession, root: str) -> DataFrame:
     C.start(spark)
     base = run_folder(spark, "stream_totals")
     drain(J.start_running_totals(wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint", trigger=None))
-    return read_or_empty(spark, f"{base}/out", _TOTALS)
+    return read_slices(spark, f"{base}/out", TOTALS)
 
 
 def stream_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     C.start(spark)
     base = run_folder(spark, "stream_campaigns")
     drain(J.start_campaign_counts(wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint", trigger=None))
-    return read_or_empty(spark, f"{base}/out", _CAMPAIGNS)
+    return read_slices(spark, f"{base}/out", CAMPAIGNS)
 
 
 def stream_top_publishers_by_spend(spark: SparkSession, root: str) -> DataFrame:
     C.start(spark)
     base = run_folder(spark, "stream_top_publishers")
     drain(J.start_top_publishers(wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint", trigger=None))
-    return read_or_empty(spark, f"{base}/out", _TOP)
+    return read_slices(spark, f"{base}/out", TOP)
 
 
 def stream_hourly_clicks(spark: SparkSession, root: str) -> DataFrame:
     C.start(spark)
     base = run_folder(spark, "stream_hourly_clicks")
     drain(J.start_hourly_clicks(wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint", trigger=None))
-    return read_or_empty(spark, f"{base}/out", _HOURS)
+    return read_slices(spark, f"{base}/out", HOURS, "dates").drop("dates")
 
 
 def stream_rejects_quarantine(spark: SparkSession, root: str) -> DataFrame:

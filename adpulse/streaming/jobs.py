@@ -22,7 +22,7 @@ from adpulse.operators.reports import top_publishers_by_spend
 from adpulse.operators.rollup import hour_keys
 from adpulse.schemas import FACT_KEYS
 from adpulse.sources.wire import PRODUCER_OPTIONS
-from adpulse.streaming.sinks import ChangelogWriter, SnapshotWriter, UpsertWriter
+from adpulse.streaming.sinks import ChangelogWriter, SnapshotWriter, UpsertWriter, upsert_by_key
 
 # Declared lateness and the default micro-batch interval.
 LATENESS = "10 minutes"
@@ -190,11 +190,14 @@ def start_top_publishers(wire: DataFrame, path: str, checkpoint: str, *, trigger
 def start_hourly_clicks(wire: DataFrame, path: str, checkpoint: str, *, trigger: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Clicks per event hour, late messages included, merged into a table
     keyed by ``hour_start`` (only the touched dates are rewritten)."""
-    from adpulse.streaming.sinks import upsert_by_key
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("dates", F.to_date("hour_start")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert_by_key(rows, path, ["hour_start"], "dates", "batch_id")
+        rows.persist()
+        try:
+            upsert_by_key(rows, path, ["hour_start"], "dates", "batch_id")
+        finally:
+            rows.unpersist()
 
     writer = hourly_clicks(wire).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, trigger).start()

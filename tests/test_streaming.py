@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators.changelog import current_facts
+from adpulse.plans import streams
 from adpulse.plans.streams import drain
+from adpulse.schemas import FACT_SCHEMA
+from adpulse.sources.slices import read_slices
 from adpulse.sources.wire import file_wire_stream
 from adpulse.streaming import jobs as J
 from adpulse.streaming.sinks import read_changelog
@@ -119,17 +122,17 @@ def test_live_panels_and_upsert(spark, scratch, job):
         return file_wire_stream(spark, topic, max_files_per_trigger=1)
 
     drain(J.start_running_totals(stream(), f"{scratch}/totals", f"{scratch}/ck1", trigger=None))
-    t = spark.read.parquet(f"{scratch}/totals").first()
+    t = read_slices(spark, f"{scratch}/totals", streams.TOTALS).first()
     assert (t["messages"], t["clicks"], t["conversions"], t["qualified"], t["disqualified"], t["spend"]) == (12, 7, 1, 1, 1, 5.0)
     drain(J.start_current_facts_upsert(stream(), lambda: job, f"{scratch}/current", f"{scratch}/ck2", trigger=None))
-    cur = spark.read.parquet(f"{scratch}/current")
+    cur = read_slices(spark, f"{scratch}/current", FACT_SCHEMA, "dates")
     assert cur.count() == 6
     assert cur.agg(F.sum("clicks")).first()[0] == 7
     drain(J.start_top_publishers(stream(), f"{scratch}/top", f"{scratch}/ck3", trigger=None))
-    top = [(r["rank"], r["publisher_id"], r["spend"]) for r in spark.read.parquet(f"{scratch}/top").orderBy("rank").collect()]
+    top = [(r["rank"], r["publisher_id"], r["spend"]) for r in read_slices(spark, f"{scratch}/top", streams.TOP).orderBy("rank").collect()]
     assert top == [(1, 1, 5.0), (2, 2, 0.0)]
     drain(J.start_hourly_clicks(stream(), f"{scratch}/hours", f"{scratch}/ck4", trigger=None))
-    hours = sorted((r["hour_start"].hour, r["clicks"]) for r in spark.read.parquet(f"{scratch}/hours").collect())
+    hours = sorted((r["hour_start"].hour, r["clicks"]) for r in read_slices(spark, f"{scratch}/hours", streams.HOURS, "dates").collect())
     assert hours == [(9, 5), (12, 2)]
     drain(J.start_rejects_quarantine(stream(), f"{scratch}/quarantine", f"{scratch}/ck5", trigger=None))
     assert [r["reason"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["not_json"]
@@ -149,7 +152,7 @@ def test_upsert_replay_leaves_table_unchanged(spark, scratch, job):
     newer = spark.createDataFrame([(1, "2024-01-01", 6, 1)], "k int, d string, v int, batch_id bigint")
     upsert_by_key(newer, path, ["k"], "d", "batch_id")
     upsert_by_key(rows, path, ["k"], "d", "batch_id")
-    got = sorted((r["k"], r["v"], r["batch_id"]) for r in spark.read.parquet(path).collect())
+    got = sorted((r["k"], r["v"], r["batch_id"]) for r in read_slices(spark, path, rows.schema, "d").collect())
     assert got == [(1, 6, 1), (2, 7, 0)]
 
 
@@ -177,7 +180,7 @@ def test_resume_after_a_crash_between_write_and_commit(spark, scratch, job):
 
 
 def test_late_messages_are_dropped_between_slices(spark, data_dir):
-    from adpulse.plans import facts, streams
+    from adpulse.plans import facts
 
     root = os.path.join(data_dir, "sf0.01")
     kept = streams.stream_tracking_drop_late(spark, root).agg(F.sum("clicks")).first()[0]
