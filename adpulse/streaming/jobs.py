@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adpulse.functions.measures import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED, click_bid, count_track, hourly_measures, is_track
 from adpulse.functions.wire import encode_key, encode_value, format_event_time
@@ -23,12 +23,19 @@ from adpulse.operators.rollup import hour_keys
 from adpulse.schemas import FACT_KEYS
 from adpulse.sources.wire import PRODUCER_OPTIONS
 from adpulse.streaming.sinks import ChangelogWriter, SnapshotWriter, UpsertWriter, upsert_by_key
+from adpulse.streaming.state import keep_state_on_disk
 
 # Declared lateness and the default micro-batch interval.
 LATENESS = "10 minutes"
 TRIGGER_INTERVAL = "10 seconds"
 
 
+def _writer(result: DataFrame, mode: str, checkpoint: str) -> DataStreamWriter:
+    """A writer that resumes from ``checkpoint`` and keeps its state on disk."""
+    keep_state_on_disk(result.sparkSession)
+    return result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+
+
 def _trigger(writer, trigger: str | None):
     """``None`` drains what is available and stops; else a fixed interval."""
     if trigger is None:
@@ -87,7 +94,7 @@ def start_changelog(
     ``callback`` replaces the default :class:`ChangelogWriter`.
     """
     state = hourly_state(wire, late)
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = _writer(state, "update", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.foreachBatch(callback or ChangelogWriter(load_job, changelog_path, log))
@@ -104,11 +111,7 @@ def start_current_facts_upsert(
 ) -> StreamingQuery:
     """Keep a current hourly fact table by merging each batch's changed keys."""
     state = hourly_state(wire, "keep")
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(UpsertWriter(load_job, table_path, FACT_KEYS))
-    )
+    writer = _writer(state, "update", checkpoint).foreachBatch(UpsertWriter(load_job, table_path, FACT_KEYS))
     return _trigger(writer, trigger).start()
 
 
@@ -167,11 +170,7 @@ def start_snapshot(
     Used for panels bounded by a dimension; the aggregate's state is
     checkpointed, so a restart resumes the totals.
     """
-    writer = (
-        result.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(SnapshotWriter(path, shape))
-    )
+    writer = _writer(result, "complete", checkpoint).foreachBatch(SnapshotWriter(path, shape))
     return _trigger(writer, trigger).start()
 
 
@@ -199,7 +198,7 @@ def start_hourly_clicks(wire: DataFrame, path: str, checkpoint: str, *, trigger:
         finally:
             rows.unpersist()
 
-    writer = hourly_clicks(wire).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = _writer(hourly_clicks(wire), "update", checkpoint).foreachBatch(merge)
     return _trigger(writer, trigger).start()
 
 
@@ -258,11 +257,5 @@ def dedupe_within_watermark(wire: DataFrame, lateness: str = LATENESS) -> DataFr
 
 
 def start_dedupe(wire: DataFrame, folder: str, checkpoint: str, *, trigger: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
-    writer = (
-        dedupe_within_watermark(wire)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", folder)
-    )
+    writer = _writer(dedupe_within_watermark(wire), "append", checkpoint).format("parquet").option("path", folder)
     return _trigger(writer, trigger).start()
