@@ -304,16 +304,19 @@ def load_fact_history(
     """Validate archived facts, load the good rows and quarantine the rest.
 
     The facts come from the CSV files at ``csv`` or else from the history table.
-    Loaded rows are appended to the fact store, partitioned by date; rejected
-    rows go to the quarantine table with their reason.  The result lists every
-    input row with its reason (NULL when loaded).
+    Loaded rows are appended to the fact store, which may hold those of other jobs;
+    rejected rows go to the quarantine table with their reason.  The result lists
+    every input row with its reason (NULL when loaded).
     """
     C.start(spark)
     base = run_folder(spark, "history_load")
-    history = T.read_history_csv(spark, csv) if csv else C.history(spark, root)
-    judged = validate_history(history.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields]))
-    T.write_partitioned(judged.where(F.col("reason").isNull()).drop("reason"), store or f"{base}/facts", mode="append")
-    judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine or f"{base}/quarantine")
+    if csv:
+        history = T.read_history_csv(spark, csv)
+    else:
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(T.table_path(root, T.FACT_HISTORY))
+    judged = validate_history(history)
+    T.write_store(T.store_rows(judged.where(F.col("reason").isNull())), store or f"{base}/facts", "history", mode="append")
+    T.write_partitioned(judged.where(F.col("reason").isNotNull()), quarantine or f"{base}/quarantine", by="reason", mode="append")
     return judged
 
 

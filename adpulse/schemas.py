@@ -105,6 +105,9 @@ CHANGELOG_COLUMNS = CHANGELOG_SCHEMA.fieldNames()
 UNIFIED_SCHEMA = T.StructType(CHANGELOG_SCHEMA.fields + [T.StructField("history_id", T.LongType())])
 UNIFIED_COLUMNS = UNIFIED_SCHEMA.fieldNames()
 
+# Rows of a named fact store: live facts, and archived ones with their id.
+STORE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("history_id", T.LongType())])
+
 # Historical facts from the earlier store (16 columns, fixed order).
 HISTORY_SCHEMA = T.StructType(
     [

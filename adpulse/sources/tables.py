@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.schemas import FACT_KEYS, HISTORY_SCHEMA
+from adpulse.schemas import FACT_KEYS, HISTORY_SCHEMA, STORE_SCHEMA
 
 # Tables the jobs read.
 TRACKING_WIRE = "tracking_wire"
@@ -79,3 +79,18 @@ def write_partitioned(df: DataFrame, path: str, by: str = "dates", mode: str = "
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned table back with its declared schema and order."""
     return spark.read.schema(schema).parquet(path).select(*[F.col(c) for c in schema.fieldNames()])
+
+
+def write_store(facts: DataFrame, store: str, load: str, mode: str = "overwrite") -> None:
+    """Write facts of :data:`STORE_SCHEMA` into a shared store as the part named ``load``.
+
+    Each load has its own folder, partitioned by date, so no load touches the rows of
+    another.  ``overwrite`` replaces the dates that ``facts`` has rows for.
+    """
+    write_partitioned(facts.select(*STORE_SCHEMA.fieldNames()), f"{store}/load={load}", mode=mode)
+
+
+def store_rows(history: DataFrame) -> DataFrame:
+    """Historical facts in the layout of a fact store; their id is kept as ``history_id``."""
+    rows = history.withColumnRenamed("id", "history_id").withColumn("updated_at", F.lit(None).cast("string"))
+    return rows.select(*STORE_SCHEMA.fieldNames())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.dimensions import job_history
 from adpulse.plans import common as C
-from adpulse.plans import facts, ingest
+from adpulse.plans import dashboard, facts, ingest
 from adpulse.plans.exports import embedded_url
 from adpulse.schemas import CHANGELOG_SCHEMA, HISTORY_SCHEMA
 from adpulse.sources import jdbc
@@ -64,8 +64,23 @@ def test_fact_store_is_shared_and_can_be_rebuilt(spark, sf, scratch):
     assert same_rows(first, build())
     rejected = spark.read.parquet(f"{scratch}/rejected").count()
     assert rejected + first.where("history_id is not null").count() == C.history(spark, sf).count()
-    judged = facts.load_fact_history(spark, sf, csv, f"{scratch}/loaded", f"{scratch}/refused")
-    assert spark.read.parquet(f"{scratch}/loaded").count() == judged.where("reason is null").count()
+    judged = facts.load_fact_history(spark, sf, csv, store, f"{scratch}/rejected")
+    loaded = judged.where("reason is null").count()
+    whole = build()  # building again leaves the loaded rows in place
+    assert whole.count() == first.count() + loaded
+    assert whole.where("history_id is not null").count() == 2 * loaded == 2 * whole.select("history_id").where("history_id is not null").distinct().count()
+
+
+def test_panels_are_the_same_from_a_store_and_a_database(spark, sf, scratch):
+    url, store = embedded_url(), f"{scratch}/store"
+    ingest.stream_facts_to_database(spark, sf, url)
+    stored = jdbc.read_table(spark, url, "hourly_facts")
+    stored.write.parquet(store)
+    found = dashboard.refresh_dashboard(spark, sf, url=url)
+    assert same_rows(found, dashboard.refresh_dashboard(spark, sf, store=store)) and found.count() > 4
+    stored.limit(0).write.parquet(f"{scratch}/empty")
+    with pytest.raises(RuntimeError, match="empty"):
+        dashboard.refresh_dashboard(spark, sf, store=f"{scratch}/empty")
 
 
 def test_load_test_counts_every_event(spark, sf):
