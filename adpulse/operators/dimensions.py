@@ -37,28 +37,6 @@ def apply_job_edits(job: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(newest)
 
 
-def job_state_timeline(job: DataFrame, edits: DataFrame) -> DataFrame:
-    """Validity intervals ``[valid_from, valid_to)`` of every edited job's state.
-
-    The catalogue row is the state before the first edit (``valid_from``
-    NULL); an edited job missing from the catalogue has a NULL-company state
-    there.  ``valid_to`` NULL means open-ended.  Unedited jobs are absent:
-    their catalogue row holds at all times.
-    """
-    states = edit_states(edits).select(
-        "job_id", F.col("edited_at").alias("valid_from"), "company_id", "campaign_id", "group_id"
-    )
-    edited = states.select("job_id").distinct()
-    before = edited.join(
-        job.select(F.col("id").cast("bigint").alias("_id"), "company_id", "campaign_id", "group_id"),
-        edited["job_id"] == F.col("_id"),
-        "left",
-    ).select("job_id", F.lit(None).cast("timestamp").alias("valid_from"), "company_id", "campaign_id", "group_id")
-    timeline = before.unionByName(states)
-    w = Window.partitionBy("job_id").orderBy(F.col("valid_from").asc_nulls_first())
-    return timeline.withColumn("valid_to", F.lead("valid_from").over(w))
-
-
 def job_history(job: DataFrame, edits: DataFrame) -> DataFrame:
     """Each job's states with the periods ``[valid_from, valid_to)`` in which they held.
 
@@ -75,48 +53,29 @@ def job_history(job: DataFrame, edits: DataFrame) -> DataFrame:
     return begun.select("id", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), *state)
 
 
+def company_states(job: DataFrame, edits: DataFrame) -> DataFrame:
+    """(job_id, states) of every job: its companies in order, each with the time it began.
+
+    The catalogue row comes first, with no time.  An array is as long as its job has edits.
+    """
+    before = job_company_map(job).withColumn("since", F.lit(None).cast("timestamp"))
+    after = edit_states(edits).select("job_id", "company_id", F.col("edited_at").alias("since"))
+    states = F.sort_array(F.collect_list(F.struct("since", F.col("company_id").cast("int").alias("company_id"))))
+    return before.unionByName(after).groupBy("job_id").agg(states.alias("states"))
+
+
 def company_as_of(rows: DataFrame, time_col: str, job: DataFrame, edits: DataFrame) -> DataFrame:
-    """Replace ``company_id`` by the company the row's job had at ``time_col``.
-
-    An exact as-of join without pairing every row with every state of its
-    job: each state interval is spread over the days it covers (only for
-    edited jobs, and only within the days the rows span), rows join their
-    (job, day) bucket by equality, and the interval test picks the one
-    state.  Rows of unedited jobs join the catalogue directly.  A hot job
-    is thus split by day on both sides.
+    """Add or replace ``company_id``: the company the row's job had at ``time_col``.
+
+    An exact as-of join that reads each table once and pairs a row with one row of its
+    job, whose states are searched for the last that had begun.  Unknown jobs have
+    no company, and a row without a time gets the one of the catalogue.
     """
-    t = F.to_timestamp(F.col(time_col))
-    r = rows.withColumn("_t", t).withColumn("_day", F.to_date("_t"))
-    bounds = r.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
-    lo, hi = (bounds["lo"], bounds["hi"]) if bounds is not None else (None, None)
-    timeline = job_state_timeline(job, edits)
-    if lo is None:
-        lo = hi = F.current_date()
-        lo_c, hi_c = lo, hi
-    else:
-        lo_c, hi_c = F.lit(lo), F.lit(hi)
-    start = F.greatest(F.coalesce(F.to_date("valid_from"), lo_c), lo_c)
-    stop = F.least(F.coalesce(F.to_date("valid_to"), hi_c), hi_c)
-    days = timeline.select(
-        F.col("job_id").alias("_tl_job"),
-        F.col("valid_from"),
-        F.col("valid_to"),
-        F.col("company_id").alias("_tl_company"),
-        F.explode(F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))).alias("_tl_day"),
-    )
-    in_interval = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("_t"))) & (
-        F.col("valid_to").isNull() | (F.col("_t") < F.col("valid_to"))
-    )
-    matched = r.join(
-        days,
-        (r["job_id"].cast("bigint") == days["_tl_job"]) & (r["_day"] == days["_tl_day"]) & in_interval,
-        "left",
-    )
-    mapping = job_company_map(job).select(F.col("job_id").alias("_cat_job"), F.col("company_id").alias("_cat_company"))
-    both = matched.join(mapping, matched["job_id"].cast("bigint") == mapping["_cat_job"], "left")
-    company = F.when(F.col("_tl_job").isNotNull(), F.col("_tl_company")).otherwise(F.col("_cat_company"))
-    out_cols = [company.cast("int").alias("company_id") if c == "company_id" else F.col(c) for c in rows.columns]
-    return both.select(*out_cols)
+    states = company_states(job, edits).toDF("_job", "_states")
+    joined = rows.withColumn("_t", F.to_timestamp(time_col)).join(states, F.col("job_id").cast("bigint") == F.col("_job"), "left")
+    begun = F.filter("_states", lambda s: s["since"].isNull() | (s["since"] <= F.col("_t")))
+    company = F.try_element_at(begun, F.lit(-1))["company_id"]
+    return joined.withColumn("company_id", company).drop("_t", "_job", "_states")
 
 
 def dimension_key_pools(job: DataFrame, publishers: DataFrame) -> DataFrame:

@@ -222,3 +222,15 @@ def verify_totals(facts: DataFrame) -> DataFrame:
     )
     return agg.withColumn("passed", F.col("row_count") > 0)
 
+
+
+def monthly_statement(clicks: DataFrame) -> DataFrame:
+    """Clicks and spend per month, company and campaign, with the company's spend of the month.
+
+    ``clicks`` holds one row per charged click, with its ``company_id``.
+    """
+    month = F.to_date(F.date_trunc("month", "event_time"))
+    lines = clicks.groupBy(month.alias("month"), "company_id", "campaign_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.coalesce(F.sum("bid"), F.lit(0)).cast("double").alias("spend")
+    )
+    return lines.withColumn("company_spend", F.sum("spend").over(Window.partitionBy("month", "company_id")))

@@ -7,12 +7,15 @@ row, as stored (see :func:`adpulse.operators.changelog.unified_facts`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse.functions.measures import CLICK, is_track
 from adpulse.operators import reports as R
 from adpulse.operators.changelog import current_facts, unified_facts
+from adpulse.operators.decode import dedupe_events
 from adpulse.operators.dimensions import company_as_of
 from adpulse.plans import common as C
-from adpulse.plans.sql import UNIFIED_FACTS_CTE, money2, ratio2
+from adpulse.plans.sql import DECODED_WIRE_CTE, UNIFIED_FACTS_CTE, money2, ratio2
 
 
 def facts(spark: SparkSession, root: str) -> DataFrame:
@@ -275,3 +278,31 @@ def company_daily_spend_as_of(spark: SparkSession, root: str) -> DataFrame:
     return R.company_daily_spend(credited)
 
 
+def monthly_company_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Charge each click once, to the company that had the job when it was clicked."""
+    C.start(spark)
+    events = dedupe_events(C.decoded(spark, root, "timestamp"))
+    clicks = events.where(is_track(CLICK) & F.col("event_time").isNotNull()).select("job_id", "campaign_id", "bid", "event_time")
+    return R.monthly_statement(company_as_of(clicks, "event_time", C.job(spark, root), C.job_edits(spark, root)))
+
+
+MONTHLY_COMPANY_STATEMENT_SQL = (
+    "WITH "
+    + DECODED_WIRE_CTE
+    + """,
+charged AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY create_time ORDER BY "timestamp", "partition", "offset") AS nth FROM decoded)
+  WHERE (create_time IS NULL OR nth = 1) AND custom_track = 'click' AND event_time IS NOT NULL
+),
+states AS (
+  SELECT id AS job_id, CAST(-9e17 AS BIGINT) AS since, company_id FROM job
+  UNION ALL
+  SELECT job_id, epoch_us(edited_at), max(company_id) FROM job_edits GROUP BY ALL
+),
+lines AS (
+  SELECT CAST(date_trunc('month', c.event_time) AS DATE) AS month, s.company_id, c.campaign_id, count(*) AS clicks,
+         CAST(coalesce(sum(c.bid), 0) AS DOUBLE) AS spend
+  FROM charged c ASOF LEFT JOIN states s ON c.job_id = s.job_id AND epoch_us(c.event_time) >= s.since GROUP BY ALL
+)
+SELECT *, sum(spend) OVER (PARTITION BY month, company_id) AS company_spend FROM lines"""
+)

@@ -5,7 +5,7 @@ import os
 from adpulse.operators.changelog import current_facts
 from adpulse.operators.decode import decode_wire, judged_events
 from adpulse.operators.rollup import events_to_facts
-from adpulse.plans import audits
+from adpulse.plans import audits, catalogue
 from adpulse.plans import common as C
 from adpulse.streaming.jobs import clean_messages
 
@@ -59,3 +59,8 @@ def test_each_message_is_parsed_once(spark, data_dir):
     for df in plans:
         text = df._jdf.queryExecution().optimizedPlan().toString()
         assert text.count("from_json") == 1 and text.count("Relation") <= 2, text
+
+
+def test_as_of_company_reads_each_table_once(spark, data_dir):
+    df = catalogue.enrich_company_as_of_write(spark, os.path.join(data_dir, "sf0.01"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3
