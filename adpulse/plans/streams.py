@@ -217,11 +217,19 @@ def stream_rejects_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{base}/quarantine", _REJECTS)
 
 
-def stream_republish_clean_events(spark: SparkSession, root: str) -> DataFrame:
+def stream_republish_clean_events(
+    spark: SparkSession, root: str, bootstrap_servers: str | None = None, topic: str = "clean-events"
+) -> DataFrame:
+    """Publish the accepted events to a topic of their own and return the messages.
+
+    All replicas of a broker must acknowledge each message; without a broker, a folder
+    of files stands in for the topic.
+    """
     C.start(spark)
     base = run_folder(spark, "stream_republish")
-    drain(J.start_republish(wire_stream(spark, root), f"{base}/checkpoint", folder=f"{base}/topic", trigger=None))
-    return read_or_empty(spark, f"{base}/topic", _MESSAGES)
+    target = {"bootstrap_servers": bootstrap_servers, "topic": topic} if bootstrap_servers else {"folder": f"{base}/topic"}
+    drain(J.start_republish(wire_stream(spark, root), f"{base}/checkpoint", **target, trigger=None))
+    return J.clean_messages(C.wire(spark, root)) if bootstrap_servers else read_or_empty(spark, f"{base}/topic", _MESSAGES)
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, root: str) -> DataFrame:

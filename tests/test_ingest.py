@@ -35,6 +35,9 @@ def test_replayed_batch_leaves_the_database_table_unchanged(spark):
     jdbc.create_fact_table(spark, url, "facts")
     stored = jdbc.read_table(spark, url, "facts").collect()
     assert sorted((r["batch_id"], r["job_id"]) for r in stored) == [(0, 1), (0, 2), (1, 1), (1, 3)]
+    with jdbc._connection(spark, url, None) as connection:
+        indexes = connection.getMetaData().getIndexInfo(None, None, "FACTS", False, False)
+        assert indexes.next() and indexes.getString("COLUMN_NAME").lower() == "batch_id"
 
 
 def test_database_stream_resumes_from_its_checkpoint(spark, sf, scratch):
