@@ -127,12 +127,17 @@ def overcount(changelog: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Key-by-key comparison of stored current facts with a fresh rollup."""
+def reconcile(stored: DataFrame, fresh: DataFrame, key: str | None = None) -> DataFrame:
+    """Key-by-key comparison of stored current facts with a fresh rollup.
+
+    ``key`` names one column of both that stands for all key columns and is never NULL,
+    such as the one that a bucketed store is laid out by.
+    """
     measures = ["clicks", "conversion", "qualified_application", "disqualified_application", "spend_hour"]
-    s = stored.select(*FACT_KEYS, *measures, F.lit(True).alias("_s"))
-    f = fresh.select(*FACT_KEYS, *[F.col(m).alias(f"f_{m}") for m in measures], F.lit(True).alias("_f"))
-    joined = s.join(f, null_safe_on(s, f, FACT_KEYS), "full_outer")
+    keys = [*FACT_KEYS, key] if key else FACT_KEYS
+    s = stored.select(*keys, *measures, F.lit(True).alias("_s"))
+    f = fresh.select(*keys, *[F.col(m).alias(f"f_{m}") for m in measures], F.lit(True).alias("_f"))
+    joined = s.join(f, s[key] == f[key] if key else null_safe_on(s, f, FACT_KEYS), "full_outer")
     same = None
     for m in measures:
         term = joined[m].eqNullSafe(joined[f"f_{m}"])

@@ -44,6 +44,16 @@ def campaign_performance(facts: DataFrame) -> DataFrame:
     )
 
 
+def campaign_totals(facts: DataFrame) -> DataFrame:
+    """Rows, clicks, conversions and spend per campaign."""
+    return facts.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        sum_or_zero("clicks").alias("clicks"),
+        sum_or_zero("conversion").alias("conversions"),
+        spend_or_zero().alias("spend"),
+    )
+
+
 def performance_by(facts: DataFrame, key: str) -> DataFrame:
     """Clicks, applications, spend and conversion rate per ``key``."""
     agg = facts.groupBy(key).agg(

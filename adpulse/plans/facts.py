@@ -213,6 +213,25 @@ def reconcile_changelog_with_wire(spark: SparkSession, root: str) -> DataFrame:
     return CL.reconcile(stored, fresh)
 
 
+def reconcile_bucketed_store(
+    spark: SparkSession, root: str, table: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Facts in a bucketed store against a fresh rollup of the raw messages.
+
+    Only the fresh side is shuffled, however large the store has grown.  Without
+    ``table``, a catalog table of facts, one is first filled with the current facts of the
+    changelog; it gets as many buckets as the session has shuffle partitions.
+    """
+    C.start(spark)
+    if table is None:
+        path = run_folder(spark, "bucketed_facts")
+        table = f"facts_{path.rsplit('/', 1)[-1]}"
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        T.write_bucketed(CL.current_facts(C.changelog(spark, root)), table, path, buckets)
+    fresh = events_to_facts(C.decoded(spark, root), C.job(spark, root))
+    return CL.reconcile(spark.table(table), T.with_fact_key(fresh), "fact_key")
+
+
 RECONCILE_CHANGELOG_WITH_WIRE_SQL = (
     "WITH "
     + FACTS_FROM_WIRE_CTE

@@ -94,3 +94,27 @@ def store_rows(history: DataFrame) -> DataFrame:
     """Historical facts in the layout of a fact store; their id is kept as ``history_id``."""
     rows = history.withColumnRenamed("id", "history_id").withColumn("updated_at", F.lit(None).cast("string"))
     return rows.select(*STORE_SCHEMA.fieldNames())
+
+
+def with_fact_key(facts: DataFrame) -> DataFrame:
+    """Add ``fact_key``: the six key columns as one text that is never NULL."""
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("-")) for k in FACT_KEYS]
+    return facts.withColumn("fact_key", F.concat_ws("|", *parts))
+
+
+def write_bucketed(facts: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Append facts to a catalog table bucketed by ``fact_key``; it is created with files at ``path``.
+
+    Joins and groupings on ``fact_key`` then read the table without shuffling it, if it has
+    at least as many buckets as the session has shuffle partitions.  Rows are first brought
+    together by bucket, so each append adds one file a bucket.
+    """
+    (
+        with_fact_key(facts)
+        .repartition(buckets, "fact_key")
+        .write.mode("append")
+        .bucketBy(buckets, "fact_key")
+        .sortBy("fact_key")
+        .option("path", path)
+        .saveAsTable(table)
+    )

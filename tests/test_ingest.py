@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.dimensions import job_history
 from adpulse.plans import common as C
-from adpulse.plans import dashboard, facts, ingest
+from adpulse.plans import dashboard, exports, facts, ingest
 from adpulse.plans.exports import embedded_url
 from adpulse.schemas import CHANGELOG_SCHEMA, HISTORY_SCHEMA
 from adpulse.sources import jdbc
@@ -99,3 +99,14 @@ def test_job_history_joins_equal_states(spark):
     edits = spark.createDataFrame(edits, "job_id bigint, campaign_id int, group_id int, company_id int, edited_at timestamp")
     found = job_history(job, edits).select("id", F.day("valid_from"), F.day("valid_to"), "company_id").collect()
     assert sorted(map(tuple, found), key=str) == [(1, 3, None, 12), (1, None, 3, 10), (2, None, None, 20), (3, 5, None, None)]
+
+
+def test_audit_finds_what_an_export_lost(spark, sf):
+    url = embedded_url()
+    exports.export_current_facts_jdbc(spark, sf, url)
+    assert exports.audit_exported_facts(spark, sf, url).where("not matches").isEmpty()
+    lost = jdbc.read_table(spark, url, "hourly_facts").where("clicks > 0").first()["campaign_id"]
+    with jdbc._connection(spark, url, None) as connection:
+        jdbc._execute(connection, f'DELETE FROM hourly_facts WHERE "campaign_id" = {lost}')
+    wrong = exports.audit_exported_facts(spark, sf, url).where("not matches").collect()
+    assert [(r["campaign_id"], r["row_count"]) for r in wrong] == [(lost, None)]

@@ -5,8 +5,10 @@ import os
 from adpulse.operators.changelog import current_facts
 from adpulse.operators.decode import decode_wire, judged_events
 from adpulse.operators.rollup import events_to_facts
-from adpulse.plans import audits, catalogue
+from adpulse.operators.reports import campaign_totals, verify_totals
+from adpulse.plans import audits, catalogue, exports, facts
 from adpulse.plans import common as C
+from adpulse.sources import jdbc, tables
 from adpulse.streaming.jobs import clean_messages
 
 
@@ -64,3 +66,31 @@ def test_each_message_is_parsed_once(spark, data_dir):
 def test_as_of_company_reads_each_table_once(spark, data_dir):
     df = catalogue.enrich_company_as_of_write(spark, os.path.join(data_dir, "sf0.01"))
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3
+
+
+def test_bucketed_store_is_not_shuffled(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    current = current_facts(C.changelog(spark, root))
+    table = f"facts_{os.path.basename(scratch).replace('-', '_')}"
+    early = current.dates < "2024-01-15"
+    for part in (current.where(early), current.where(~early | early.isNull())):  # two appends
+        tables.write_bucketed(part, table, f"{scratch}/facts", 8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compared = facts.reconcile_bucketed_store(spark, root, table)
+        text = plan_text(compared)
+        assert "Bucketed: true" in text and text.count("Exchange hashpartitioning(fact_key") == 1, text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert compared.where("status <> 'fresh_only'").count() == current.count()
+
+
+def test_database_adds_up_its_own_rows(spark, data_dir):
+    url = exports.embedded_url()
+    exports.export_current_facts_jdbc(spark, os.path.join(data_dir, "sf0.001"), url)
+    table = jdbc.database_table(spark, url, "hourly_facts")
+    for totals in (verify_totals(table), campaign_totals(table)):
+        text = plan_text(totals)
+        assert "PushedAggregates: [COUNT(*), SUM(" in text and "HashAggregate" not in text
