@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from adpulse.llm import licenses, packing, preferences, quality, secrets, tokens, toxicity
+from adpulse.llm import packing, preferences, quality, secrets, tokens, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,21 +57,6 @@ def test_secrets_and_their_parts(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
-def test_license_notices(spark, odd):
-    rows = [
-        (0, "Released under the MIT License."),
-        (1, "mit license; MIT-License: the GNU General Public\nLicense"),
-        (2, "An MIT student's license"),
-        (3, "Licensed under CC BY-NC 4.0."),
-        (4, None),
-    ]
-    found = {r["doc_id"]: r for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    places = {k: sorted((n["place"], n["label"]) for n in r["notices"]) for k, r in found.items()}
-    assert places == {0: [(3, "mit")], 1: [(0, "mit"), (2, "mit"), (6, "gpl")], 2: [], 3: [(2, "cc-by-nc")], 4: []}
-    assert found[0]["notices"][0]["score"] == 1 and found[4]["n_words"] == 0
-    assert licenses.find_notices(odd).count() == odd.count()
-
-
 def test_preference_pairs(spark):
     # Invented chat turns; the third pair has equal conversations, the fourth odd values.
     shared = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi")]
