@@ -11,11 +11,11 @@ from adpulse.operators.joins import null_safe_on
 from adpulse.operators.rollup import events_to_facts, hour_keys
 from adpulse.plans import common as C
 from adpulse.plans.sql import FACTS_FROM_WIRE_CTE
-from adpulse.plans.streams import arrival_slices, drain, read_or_empty, run_in_slices
+from adpulse.plans.streams import arrival_slice, drain, read_or_empty, run_in_slices
 from adpulse.schemas import CHANGELOG_SCHEMA, FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA
 from adpulse.session import run_folder
 from adpulse.sources.slices import read_slices, replace_slices
-from adpulse.sources.wire import file_wire_stream
+from adpulse.sources.wire import arrivals, file_wire_stream
 from adpulse.streaming import jobs as J
 from adpulse.streaming.state import read_hourly_state
 
@@ -67,8 +67,8 @@ def run_keeping_late(spark: SparkSession, root: str, base: str, slices: int = 4)
     """
     topic, changelog, dropped = f"{base}/topic", f"{base}/changelog", f"{base}/late_messages"
     hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
-    for part in arrival_slices(C.wire(spark, root), slices):
-        part.write.mode("append").parquet(topic)
+    wire = C.wire(spark, root)
+    for _, part in arrivals(wire, arrival_slice(wire, slices), base):
         query = J.start_changelog(
             file_wire_stream(spark, topic), lambda: C.job(spark, root), changelog, f"{base}/checkpoint", late="drop", trigger=None
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from adpulse.schemas import CHANGELOG_SCHEMA, FACT_SCHEMA
 from adpulse.session import run_folder
 from adpulse.sources import tables as TB
 from adpulse.sources.slices import read_slices
-from adpulse.sources.wire import as_glob, file_wire_stream
+from adpulse.sources.wire import arrivals, as_glob, file_wire_stream
 from adpulse.streaming import jobs as J
 
 
@@ -75,18 +75,16 @@ def stream_tracking_to_changelog(spark: SparkSession, root: str) -> DataFrame:
     return current_facts_without_batch(read_or_empty(spark, path, CHANGELOG_SCHEMA))
 
 
-def arrival_slices(wire: DataFrame, slices: int) -> list[DataFrame]:
-    """The messages in consecutive stretches of broker time, about equal in size."""
+def arrival_slice(wire: DataFrame, slices: int) -> Column:
+    """Number of the message's stretch of broker time, from 0; the stretches are about equal in size.
+
+    Messages without a broker time come first.
+    """
     arrival = F.unix_micros("timestamp")
     shares = [i / slices for i in range(1, slices)]
-    cuts = wire.agg(F.percentile_approx(arrival, shares).alias("cuts")).first()["cuts"]
-    if cuts is None:
-        return [wire]
-    edges = [None, *sorted(set(cuts)), None]
-    return [
-        wire.where((F.lit(True) if a is None else arrival > a) & (F.lit(True) if b is None else arrival <= b))
-        for a, b in zip(edges, edges[1:])
-    ]
+    cuts = wire.agg(F.percentile_approx(arrival, shares).alias("cuts")).first()["cuts"] or []
+    passed = sum((F.coalesce(arrival > cut, F.lit(False)).cast("int") for cut in sorted(set(cuts))), F.lit(0))
+    return F.format_string("%05d", passed)
 
 
 def run_in_slices(spark: SparkSession, root: str, base: str, slices: int, late: str = "keep") -> str:
@@ -95,11 +93,10 @@ def run_in_slices(spark: SparkSession, root: str, base: str, slices: int, late:
     The job stops after each slice and resumes from its checkpoint, with its state,
     offsets and watermark, when the next slice has been added to the topic folder.
     """
-    topic = f"{base}/topic"
+    wire = C.wire(spark, root)
     path = f"{base}/changelog"
-    for part in arrival_slices(C.wire(spark, root), slices):
-        part.write.mode("append").parquet(topic)
-        path = run_changelog(spark, file_wire_stream(spark, topic), root, base, late=late)
+    for _ in arrivals(wire, arrival_slice(wire, slices), base):
+        path = run_changelog(spark, file_wire_stream(spark, f"{base}/topic"), root, base, late=late)
     return path
 
 

@@ -7,7 +7,9 @@ a DataFrame with ``key, value, topic, partition, offset, timestamp``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from adpulse.schemas import WIRE_SCHEMA
 
@@ -58,6 +60,32 @@ def file_wire_stream(spark: SparkSession, path: str, *, max_files_per_trigger: i
     return reader.parquet(path).select(*WIRE_COLUMNS)
 
 
+def arrivals(wire: DataFrame, slice_: Column, base: str) -> Iterator[tuple[str | None, DataFrame]]:
+    """Let messages arrive in the folder ``{base}/topic`` slice by slice; yield each that has come in.
+
+    The messages are written once, by slice, to a waiting area under ``base``; files then move
+    to the topic in ascending order of their slice's text.  NULL slices stay behind.  An
+    empty table arrives as one slice, named None, without messages.
+    """
+    spark, waiting, topic = wire.sparkSession, f"{base}/waiting", f"{base}/topic"
+    wire.select(*WIRE_COLUMNS, slice_.cast("string").alias("slice")).where("slice is not null").write.partitionBy("slice").parquet(waiting)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(waiting).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    slices = sorted(f.getPath().getName().split("=")[1] for f in files.listStatus(path(waiting)) if f.isDirectory())
+    if not slices:
+        wire.limit(0).write.parquet(topic)
+        yield None, spark.read.schema(WIRE_SCHEMA).parquet(topic)
+        return
+    files.mkdirs(path(topic))
+    for name in slices:
+        moved = []
+        for file in files.listStatus(path(f"{waiting}/slice={name}")):
+            moved.append(f"{topic}/{name}-{file.getPath().getName()}")
+            if not files.rename(file.getPath(), path(moved[-1])):
+                raise OSError(f"cannot move {file.getPath()} to {topic}")
+        yield name, spark.read.schema(WIRE_SCHEMA).parquet(*moved)
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write (key, value) messages to a topic with all-replica acknowledgement."""
     writer = messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)

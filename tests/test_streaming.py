@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from adpulse.operators.changelog import current_facts
 from adpulse.plans import streams
 from adpulse.plans.streams import drain
-from adpulse.schemas import FACT_SCHEMA
+from adpulse.schemas import FACT_SCHEMA, WIRE_SCHEMA
 from adpulse.sources.slices import read_slices
-from adpulse.sources.wire import file_wire_stream
+from adpulse.sources.wire import arrivals, file_wire_stream
 from adpulse.streaming import jobs as J
 from adpulse.streaming.sinks import read_changelog
 from tests.helpers import event, write_batches
@@ -186,3 +186,15 @@ def test_late_messages_are_dropped_between_slices(spark, data_dir):
     kept = streams.stream_tracking_drop_late(spark, root).agg(F.sum("clicks")).first()[0]
     timed = facts.batch_tracking_to_facts(spark, root).where("dates is not null").agg(F.sum("clicks")).first()[0]
     assert 0.9 * timed < kept < timed
+
+
+def test_messages_arrive_slice_by_slice(spark, scratch):
+    row = dict.fromkeys(WIRE_SCHEMA.fieldNames())
+    wire = spark.createDataFrame([{**row, "offset": n} for n in range(5)], WIRE_SCHEMA)
+    slice_ = F.when(F.col("offset") < 4, F.col("offset") % 2)
+    seen = [
+        (name, sorted(r["offset"] for r in part.collect()), spark.read.parquet(f"{scratch}/a/topic").count())
+        for name, part in arrivals(wire, slice_, f"{scratch}/a")
+    ]
+    assert seen == [("0", [0, 2], 2), ("1", [1, 3], 4)]
+    assert [(name, part.count()) for name, part in arrivals(wire.limit(0), slice_, f"{scratch}/b")] == [(None, 0)]
