@@ -119,7 +119,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     for step in range(2, len(ring)):  # runs of 3 segments and more; the last run is the whole ring
         mask = F.get(F.array(*[F.lit(masks[step]) for masks in chains]), start)
         close = close & (F.bit_count(differing.bitwiseAND(mask)) <= step)
-    return left.join(right, "key").where(close & (F.bit_count(differing) <= max_bits)).select("a", "b").distinct()
+    # Spark takes each side for as small as the fingerprints, but it has many rows for each of them.
+    return left.join(right.hint("merge"), "key").where(close & (F.bit_count(differing) <= max_bits)).select("a", "b").distinct()
 
 
 def near_duplicates(
