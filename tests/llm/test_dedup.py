@@ -53,6 +53,12 @@ def test_fingerprint_links_are_complete(spark):
     assert found == expected and expected
 
 
+def test_fingerprint_links_are_never_broadcast(spark, capsys):
+    """Each fingerprint has many keys, so even a few of them make a large table."""
+    link_fingerprints(spark.range(4).toDF("fingerprint"), 3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_duplicates_of_odd_texts(odd):
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(odd).collect()}
     assert len(found) == odd.count()
