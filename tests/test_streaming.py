@@ -18,6 +18,7 @@ from adpulse.sources.slices import read_slices
 from adpulse.sources.wire import arrivals, file_wire_stream
 from adpulse.streaming import jobs as J
 from adpulse.streaming.sinks import read_changelog
+from adpulse.streaming.state import state_for_small_batches
 from tests.helpers import event, write_batches
 
 
@@ -198,3 +199,16 @@ def test_messages_arrive_slice_by_slice(spark, scratch):
     ]
     assert seen == [("0", [0, 2], 2), ("1", [1, 3], 4)]
     assert [(name, part.count()) for name, part in arrivals(wire.limit(0), slice_, f"{scratch}/b")] == [(None, 0)]
+
+
+def test_small_batches_keep_their_state_in_few_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    try:
+        for wanted, most in ((1000, 2 * spark.sparkContext.defaultParallelism), (1, 1)):
+            spark.conf.set(name, wanted)
+            with state_for_small_batches(spark):
+                assert int(spark.conf.get(name)) == most
+            assert int(spark.conf.get(name)) == wanted
+    finally:
+        spark.conf.set(name, usual)
