@@ -17,7 +17,7 @@ from adpulse.schemas import FACT_SCHEMA, WIRE_SCHEMA
 from adpulse.sources.slices import read_slices
 from adpulse.sources.wire import arrivals, file_wire_stream
 from adpulse.streaming import jobs as J
-from adpulse.streaming.sinks import read_changelog
+from adpulse.streaming.sinks import ChangelogWriter, read_changelog
 from adpulse.streaming.state import state_for_small_batches
 from tests.helpers import event, write_batches
 
@@ -212,3 +212,19 @@ def test_small_batches_keep_their_state_in_few_partitions(spark):
             assert int(spark.conf.get(name)) == wanted
     finally:
         spark.conf.set(name, usual)
+
+
+def test_companies_are_joined_in_many_tasks(spark, capsys):
+    """One task that joined the whole micro-batch would hold the memory of all its sorts."""
+
+    class Shown(ChangelogWriter):
+        def store(self, rows, batch_id):
+            rows.explain()
+            assert rows.count() == 3
+
+    job = spark.range(5).selectExpr("id", "1 AS company_id")
+    keys = "current_date() dates, 1 hours, int(id) job_id, 1 campaign_id, 1 group_id, 1 publisher_id"
+    measures = "1L disqualified_application, 1L qualified_application, 1L conversion, 1D bid_set, 1L clicks, 1D spend_hour"
+    Shown(lambda: job, "unused", log=lambda _: None)(spark.range(3).selectExpr(*f"{keys}, {measures}".split(", ")), 0)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Coalesce " not in plan
