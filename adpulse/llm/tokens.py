@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +29,27 @@ from adpulse.llm.storage import read_documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode white space, as ``\s`` in the pattern understands it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Coarser pieces that the pattern never joins: a run of other characters, with
-#: the space before it, or white space.
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+#: Punctuation but the apostrophe, which can begin a piece such as ``'s``.
+_MARK = r"!-&(-/:-@\[-`{-~"
+#: A word or a run of punctuation where the pattern surely ends it, else a coarser piece that
+#: the pattern never joins to another: a run of other characters, or white space.
+_CHUNK = re.compile(
+    f" ?(?:[{_LETTER}]++(?![^{_SPACE}{_MARK}])|[{_MARK}]++(?![^{_SPACE}{_LETTER}])|[^{_SPACE}]+)"
+    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 #: A piece holds the same bytes twice in a row.
 _DOUBLED = re.compile(rb"(?s)(.+?)\1")
-#: A word and its punctuation, which the pattern always parts.
-_ENDING = re.compile(r"( ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 #: A word that the pattern keeps in one piece.
-_WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+_WORD = re.compile(f" ?[{_LETTER}]+")
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 700_000
 #: The same for byte-level pieces, as the workers that decode keep theirs beside them.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 500_000
 #: Characters of a longer piece are not remembered.
 LONG = 64
+#: Rows coded at once, so that a worker holds few texts and ids as Python objects.
+ROWS = 1000
 
 
 def byte_table() -> list[str]:
@@ -52,16 +60,24 @@ def byte_table() -> list[str]:
 
 
 class Remembered(dict):
-    """A bounded memory of function results for short strings."""
+    """A bounded memory of function results for short strings.
+
+    Half of the room is for results used lately and half for those before them, so
+    frequent strings stay while rare ones are forgotten.
+    """
 
     def __init__(self, compute: Callable[[str], bytes], limit: int = REMEMBERED) -> None:
         super().__init__()
         self.compute, self.limit = compute, limit
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= LONG:
-            if len(self) >= self.limit:
+            if 2 * len(self) >= self.limit:
+                self.earlier = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -83,8 +99,21 @@ class ByteBpe:
     def __init__(self, ranks: bytes) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        table = byte_table()
-        written = {token: "".join([table[b] for b in token]) for token in self.ranks}
+        self.table = dict(enumerate(byte_table()))
+        to_byte = {c: b for b, c in self.table.items()}
+        self.bytes_of = np.full(max(self.ranks.values()) + 1, b"", dtype=object)
+        for token, rank in self.ranks.items():
+            self.bytes_of[rank] = bytes([to_byte[c] for c in self._written(token)])
+        self.lengths = np.array([len(t) for t in self.bytes_of])
+        self.pieces = Remembered(self._encode_piece, REMEMBERED_PIECES)
+
+    def _written(self, data: bytes) -> str:
+        return data.decode("latin-1").translate(self.table)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Made when first used, as workers that only decode have no need of it."""
+        written = {token: self._written(token) for token in self.ranks}
         merges = []
         for token in sorted(self.ranks, key=self.ranks.get):
             cuts = ((token[:i], token[i:]) for i in range(1, len(token)))
@@ -92,39 +121,37 @@ class ByteBpe:
             known.sort(key=lambda ab: (self.ranks[ab[0]], self.ranks[ab[1]]))
             merges += [(written[a], written[b]) for a, b in known]
         vocabulary = {written[token]: rank for token, rank in self.ranks.items()}
-        self.tokenizer = Tokenizer(models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        tokenizer = Tokenizer(models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True, cache_capacity=0))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
             [
                 pre_tokenizers.Split(Regex(PATTERN), "isolated"),
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
-        self.model = self.tokenizer.model
-        self.table = dict(enumerate(table))
-        self.exact = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-        to_byte = {c: b for b, c in enumerate(table)}
-        self.bytes_of = [b""] * (max(self.ranks.values()) + 1)
-        for text, rank in vocabulary.items():
-            self.bytes_of[rank] = bytes([to_byte[c] for c in text])
-        self.lengths = np.array([len(t) for t in self.bytes_of])
-        self.pieces = Remembered(self._encode_piece, REMEMBERED_PIECES)
+        return tokenizer
+
+    @cached_property
+    def model(self) -> models.BPE:
+        return self.tokenizer.model
+
+    @cached_property
+    def exact(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def _encode_piece(self, piece: str) -> bytes:
-        if ending := _ENDING.fullmatch(piece):
-            return self.pieces[ending[1]] + self.pieces[ending[2]]
         # Equal tokens can come from overlapping pairs only where bytes repeat at
         # once ("ababa"); which pair goes first then depends on the order of merges.
         data = piece.encode()
         if _DOUBLED.search(data):
             ids = self.exact.encode_ordinary(piece)
         elif _WORD.fullmatch(piece):  # nothing to split: the merges alone decide
-            ids = [token.id for token in self.model.tokenize(data.decode("latin-1").translate(self.table))]
+            ids = [token.id for token in self.model.tokenize(self._written(data))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, dtype="<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, _CHUNK.findall(text))), dtype="<i4")
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, _CHUNK.findall(text))), dtype=np.int32)
 
     def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """The character in which each token starts; parts of one character share it."""
@@ -132,8 +159,14 @@ class ByteBpe:
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         return character[np.cumsum(self.lengths[ids]) - self.lengths[ids]]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.bytes_of[ids].tolist())
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
 
 
 def encode_documents(
@@ -153,9 +186,7 @@ def encode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(shared.value)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _parts(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [bpe.encode(t) for t in texts]
             columns = [batch.column(0), lists(ids)]
@@ -175,9 +206,8 @@ def decode_documents(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(shared.value)
-        for batch in batches:
-            # One row at a time: a batch of ids as Python integers would fill the memory.
-            data = [bpe.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in batch.column(len(kept))]
+        for batch in _parts(batches):
+            data = [bpe.decode(row.values.to_numpy()) if row.is_valid else b"" for row in batch.column(len(kept))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], names=[*kept, "data"])
 
     rows = encoded.select(*kept, ids_col)

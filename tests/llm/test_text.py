@@ -86,6 +86,14 @@ def test_tokens_match_and_decode(odd, texts):
     assert {r["doc_id"]: bytes(r["data"]).decode() for r in decoded} == texts
 
 
+def test_frequent_pieces_stay_remembered():
+    computed = []
+    memory = tokens.Remembered(lambda piece: computed.append(piece) or piece.encode(), limit=8)
+    for i in range(50):
+        assert memory["often"] == b"often" and memory[f"rare{i}"] == f"rare{i}".encode()
+    assert computed.count("often") == 1 and len(memory) + len(memory.earlier) <= 8
+
+
 def test_repeated_bytes_merge_in_the_right_order():
     bpe = tokens.ByteBpe.load(tokens.read_ranks())
     rng = random.Random(4)
