@@ -8,6 +8,7 @@ a DataFrame with ``key, value, topic, partition, offset, timestamp``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -19,6 +20,12 @@ WIRE_COLUMNS = WIRE_SCHEMA.fieldNames()
 # block at most 10 seconds.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.block.ms": "10000"}
 
+#: Messages of one file of a slice, so that many tasks share the decoding of the slice.
+MESSAGES_PER_FILE = 50_000
+
+#: Slices that one task writes side by side; it sorts its messages only when it meets more.
+OPEN_SLICES = 8
+
 
 def kafka_wire_stream(
     spark: SparkSession,
@@ -60,6 +67,18 @@ def file_wire_stream(spark: SparkSession, path: str, *, max_files_per_trigger: i
     return reader.parquet(path).select(*WIRE_COLUMNS)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep ``OPEN_SLICES`` files open instead of holding all their messages to sort them."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_SLICES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def arrivals(wire: DataFrame, slice_: Column, base: str) -> Iterator[tuple[str | None, DataFrame]]:
     """Let messages arrive in the folder ``{base}/topic`` slice by slice; yield each that has come in.
 
@@ -68,7 +87,9 @@ def arrivals(wire: DataFrame, slice_: Column, base: str) -> Iterator[tuple[str |
     empty table arrives as one slice, named None, without messages.
     """
     spark, waiting, topic = wire.sparkSession, f"{base}/waiting", f"{base}/topic"
-    wire.select(*WIRE_COLUMNS, slice_.cast("string").alias("slice")).where("slice is not null").write.partitionBy("slice").parquet(waiting)
+    sliced = wire.select(*WIRE_COLUMNS, slice_.cast("string").alias("slice")).where("slice is not null")
+    with _unsorted_writes(spark):
+        sliced.write.partitionBy("slice").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(waiting)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = path(waiting).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     slices = sorted(f.getPath().getName().split("=")[1] for f in files.listStatus(path(waiting)) if f.isDirectory())

@@ -8,6 +8,7 @@ is not JSON.
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adpulse.operators.changelog import current_facts
@@ -201,6 +202,28 @@ def test_messages_arrive_slice_by_slice(spark, scratch):
     assert [(name, part.count()) for name, part in arrivals(wire.limit(0), slice_, f"{scratch}/b")] == [(None, 0)]
 
 
+def test_slices_are_written_without_sorting_all_messages(spark, scratch, monkeypatch):
+    """A task that sorts its messages by slice holds more memory the more messages it reads."""
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(name)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    usual = spark.conf.get(name)
+    wire = spark.createDataFrame([dict.fromkeys(WIRE_SCHEMA.fieldNames())], WIRE_SCHEMA)
+    assert [part.count() for _, part in arrivals(wire, F.lit("a"), scratch)] == [1]
+    assert seen[0] > 1 and spark.conf.get(name) == usual
+
+
+def test_a_slice_arrives_in_files_that_many_tasks_share(spark, scratch):
+    rows = spark.range(0, 120_000, 1, 1).withColumnRenamed("id", "offset")
+    wire = rows.select(*[F.col("offset") if f.name == "offset" else F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA])
+    [(_, part)] = arrivals(wire, F.lit("a"), scratch)
+    assert len(part.inputFiles()) == 3 and part.distinct().count() == 120_000
+
+
 def test_small_batches_keep_their_state_in_few_partitions(spark):
     name = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(name)
