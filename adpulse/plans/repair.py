@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.changelog import current_facts, current_facts_without_batch, reconcile
-from adpulse.operators.decode import decode_wire
 from adpulse.operators.joins import null_safe_on
 from adpulse.operators.rollup import events_to_facts, hour_keys
 from adpulse.plans import common as C
@@ -58,17 +57,22 @@ FROM facts GROUP BY dates"""
 )
 
 
-def run_keeping_late(spark: SparkSession, root: str, base: str, slices: int = 4) -> tuple[DataFrame, DataFrame]:
+def run_keeping_late(
+    spark: SparkSession, root: str, base: str, slices: int = 4, events: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Run the stream with bounded state; return its current facts and the messages it dropped.
 
     A message is dropped when its hour had ended by the watermark of the micro-batch it
     came in.  The stream reports that watermark, and each slice of arrivals is one
-    micro-batch, so the same rule finds the dropped messages.
+    micro-batch, so the same rule finds the dropped messages.  ``events`` are the decoded
+    messages with their broker time, for callers that have stored them already.
     """
     topic, changelog, dropped = f"{base}/topic", f"{base}/changelog", f"{base}/late_messages"
-    hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
     wire = C.wire(spark, root)
-    for _, part in arrivals(wire, arrival_slice(wire, slices), base):
+    events = C.decoded(spark, root, "timestamp") if events is None else events
+    slice_ = arrival_slice(wire, slices)
+    watermarks = [F.lit(None).cast("timestamp")]
+    for name, _ in arrivals(wire, slice_, base):
         query = J.start_changelog(
             file_wire_stream(spark, topic), lambda: C.job(spark, root), changelog, f"{base}/checkpoint", late="drop", trigger=None
         )
@@ -76,8 +80,9 @@ def run_keeping_late(spark: SparkSession, root: str, base: str, slices: int = 4)
         marks = [p["eventTime"]["watermark"] for p in query.recentProgress if p["numInputRows"]]
         if len(marks) > 1:
             raise RuntimeError("a slice was split over several micro-batches")
-        late = decode_wire(part).where(hour_end <= F.lit(marks[0] if marks else None).cast("timestamp"))
-        late.write.mode("append").parquet(dropped)
+        watermarks += [F.when(slice_ == F.lit(name), F.lit(mark).cast("timestamp")) for mark in marks]
+    hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
+    events.where(hour_end <= F.coalesce(*watermarks)).drop("timestamp").write.parquet(dropped)
     facts = current_facts_without_batch(read_or_empty(spark, changelog, CHANGELOG_SCHEMA))
     return facts, spark.read.parquet(dropped)
 
@@ -100,9 +105,11 @@ def repair_late_facts(spark: SparkSession, root: str, table: str | None = None)
     C.start(spark)
     base = run_folder(spark, "late_repair")
     table = table or f"{base}/facts"
-    streamed, late = run_keeping_late(spark, root, base)
+    C.decoded(spark, root, "timestamp").write.parquet(f"{base}/events")
+    events = spark.read.parquet(f"{base}/events")
+    streamed, late = run_keeping_late(spark, root, base, events=events)
     replace_slices(streamed, table, "dates")
-    correct_facts(C.decoded(spark, root), late, C.job(spark, root)).write.parquet(f"{base}/corrected")
+    correct_facts(events, late, C.job(spark, root)).write.parquet(f"{base}/corrected")
     corrected = spark.read.parquet(f"{base}/corrected")
     touched = corrected.select(F.col("dates").alias("_date")).distinct()
     stored = read_slices(spark, table, FACT_SCHEMA, "dates").join(touched, F.col("dates") == F.col("_date"), "left_semi")
