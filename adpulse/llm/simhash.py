@@ -135,16 +135,18 @@ def near_duplicates(
     prints = stored(add_fingerprints(docs, words, id_col, text_col), "fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "fingerprint_classes")
     links = link_fingerprints(classes.select("fingerprint"), max_bits)
+    # The classes are nearly as many as the documents and take several times their stored size in
+    # memory, so no join may gather them in Spark's driver for a broadcast.
     ends = (
-        links.join(classes.select(F.col("fingerprint").alias("a"), F.col("first_id").alias("x")), "a")
-        .join(classes.select(F.col("fingerprint").alias("b"), F.col("first_id").alias("y")), "b")
+        links.join(classes.select(F.col("fingerprint").alias("a"), F.col("first_id").alias("x")).hint("merge"), "a")
+        .join(classes.select(F.col("fingerprint").alias("b"), F.col("first_id").alias("y")).hint("merge"), "b")
         .select("x", "y")
     )
     roots = connected_components(ends).withColumnRenamed("node", "first_id")
-    placed = classes.join(roots, "first_id", "left").select(
+    placed = classes.join(roots.hint("merge"), "first_id", "left").select(
         "fingerprint", F.coalesce("root", "first_id").alias("component_id")
     )
-    return prints.join(placed, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return prints.join(placed.hint("merge"), "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:

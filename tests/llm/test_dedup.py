@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from adpulse.llm import simhash
 from adpulse.llm.components import connected_components
 from adpulse.llm.embeddings import near_vectors
 from adpulse.llm.repeats import remove_repeats, remove_spans, repeated_spans
@@ -59,6 +60,23 @@ def test_fingerprint_links_are_never_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_fingerprint_classes_are_never_broadcast(spark, monkeypatch, capsys):
+    """There are nearly as many classes as documents, too many for the memory of Spark's driver."""
+    joined = []
+
+    def watched(links):
+        joined.append(links)
+        return connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", watched)
+    joined.append(near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "e f g h")], "doc_id bigint, text string")))
+    assert len(joined) == 2
+    for frame in joined:
+        frame.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_texts(odd):
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(odd).collect()}
     assert len(found) == odd.count()
